@@ -9,14 +9,17 @@ import duckdb
 import pandas as pd
 
 
-def duckdb_result(sql: str, base_dir: str) -> pd.DataFrame:
+def duckdb_result(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` run by DuckDB over the tables of ``base_dir`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for f in sorted(os.listdir(base_dir)):
         if f.endswith(".parquet"):
             path = os.path.join(base_dir, f)
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetch_df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v, digits):
@@ -28,12 +31,14 @@ def _norm(v, digits):
         if math.isinf(v):
             return v
         return round(v, digits) + 0.0
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, digits) for x in v.asDict().values())
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple((k, _norm(x, digits)) for k, x in v.items())
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -60,19 +65,17 @@ def _norm(v, digits):
     return v
 
 
-def rows_of(pdf: pd.DataFrame, digits: int) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(x, digits) for x in rec))
+def rows_of(records, digits: int) -> list[tuple]:
+    out = [tuple(_norm(x, digits) for x in rec) for rec in records]
     return sorted(out, key=repr)
 
 
 def assert_same(spark_df, sql: str, base_dir: str, digits: int = 6) -> None:
     """Assert equal columns and equal multisets of rows, doubles rounded to ``digits``."""
-    actual = spark_df.toPandas()
-    expected = duckdb_result(sql, base_dir)
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
-    a, e = rows_of(actual, digits), rows_of(expected, digits)
+    names, expected = duckdb_result(sql, base_dir)
+    assert list(spark_df.columns) == names, (list(spark_df.columns), names)
+    a = rows_of([tuple(r) for r in spark_df.collect()], digits)
+    e = rows_of(expected, digits)
     assert len(a) == len(e), f"row counts differ: spark {len(a)} vs reference {len(e)}"
     diffs = [(x, y) for x, y in zip(a, e) if x != y]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadlens.functions.columns import add_hours, hour_floor, nan_to_null
+from loadlens.functions.columns import hour_floor, nan_to_null
 
 # The six forecast variables, by position, and the reading measures they come from.
 VARIABLES = ["var1", "var2", "var3", "var4", "var5", "var6"]
@@ -159,18 +159,6 @@ def dense_hourly_grid(hourly: DataFrame, keys: list[str], values: list[str], hou
     return grid.join(hourly.select(*keys, hour, *values), on=[*keys, hour], how="left")
 
 
-def shift_hours(hourly: DataFrame, keys: list[str], values: list[str], hours: int,
-                suffix: str, hour: str = "hour") -> DataFrame:
-    """The values of each hour re-labelled ``hours`` later, with ``suffix`` on their names.
-
-    Joining this onto a grid on (keys, hour) places next to each hour the value observed
-    ``hours`` grid hours earlier (positive) or later (negative). An equi-join on (keys, hour),
-    unlike a window over a whole series, spreads evenly however long a series is.
-    """
-    return hourly.select(*keys, add_hours(hour, hours).alias(hour),
-                         *[F.col(v).alias(f"{v}{suffix}") for v in values])
-
-
 def lag_suffix(i: int) -> str:
     return f"_t_minus_{i}"
 
@@ -179,51 +167,76 @@ def lead_suffix(i: int) -> str:
     return "_t" if i == 0 else f"_t_plus_{i}"
 
 
+def _offset_columns(values: list[str], n_in: int, n_out: int) -> list[tuple[str, str, int]]:
+    """(output name, variable, offset in hours) from the oldest lag to the furthest lead."""
+    cols = []
+    for i in range(n_in, 0, -1):
+        cols += [(f"{v}{lag_suffix(i)}", v, i) for v in values]
+    for i in range(n_out):
+        cols += [(f"{v}{lead_suffix(i)}", v, -i) for v in values]
+    return cols
+
+
+def _shifted(value: str, offset: int, w) -> Column:
+    if offset == 0:
+        return F.col(value)
+    return F.lag(value, offset).over(w) if offset > 0 else F.lead(value, -offset).over(w)
+
+
+def shift_on_grid(grid: DataFrame, keys: list[str], values: list[str], n_in: int, n_out: int,
+                  hour: str = "hour") -> DataFrame:
+    """Values at offsets -n_in..n_out-1 grid hours for every grid hour (NULL outside the series).
+
+    On a dense grid the k-th previous row is the k-th previous hour. The window holds one row
+    per hour of a series, so its size is bounded by the series' span, not its raw volume.
+    """
+    w = Window.partitionBy(*keys).orderBy(hour)
+    cols = _offset_columns(values, n_in, n_out)
+    return grid.select(*keys, hour, *[_shifted(v, off, w).alias(name) for name, v, off in cols])
+
+
 def frame_supervised(hourly: DataFrame, keys: list[str], values: list[str], n_in: int = 1, n_out: int = 1,
                      dropnan: bool = True, hour: str = "hour", grid: DataFrame | None = None) -> DataFrame:
     """Frame an hourly series for supervised learning.
 
     Columns run from the oldest lag ``v_t_minus_{n_in}`` to the furthest lead ``v_t_plus_{n_out-1}``,
     by variable within each offset. A lag is the previous grid hour, never the previous observed
-    row. With ``dropnan`` only rows whose values are all present are kept, so the row set is
-    the hours where every needed hour is complete; without it every grid hour appears.
+    row. With ``dropnan`` only rows whose values are all present are kept: the framing then runs
+    over complete hours only, and a shifted value counts only when it comes from exactly the
+    right hour, so empty hours never need to be materialised.
     """
-    base = grid if grid is not None else dense_hourly_grid(hourly, keys, values, hour)
-    complete = hourly.na.drop("any", subset=values) if dropnan else hourly
-    offsets = [i for i in range(n_in, 0, -1)] + [-i for i in range(n_out)]
-    frame = base.select(*keys, hour) if not dropnan else None
-    names: list[str] = []
-    for off in offsets:
-        suffix = lag_suffix(off) if off > 0 else lead_suffix(-off)
-        names += [f"{v}{suffix}" for v in values]
-        side = shift_hours(complete, keys, values, off, suffix, hour)
-        if frame is None:
-            frame = side
-        else:
-            frame = frame.join(side, on=[*keys, hour], how="inner" if dropnan else "left")
-    return frame.select(*keys, hour, *names)
+    cols = _offset_columns(values, n_in, n_out)
+    names = [c for c, _, _ in cols]
+    if not dropnan:
+        base = grid if grid is not None else dense_hourly_grid(hourly, keys, values, hour)
+        return shift_on_grid(base, keys, values, n_in, n_out, hour).select(*keys, hour, *names)
+    complete = hourly.na.drop("any", subset=values)
+    w = Window.partitionBy(*keys).orderBy(hour)
+    exprs, checks = [], []
+    for off in sorted({o for _, _, o in cols}):
+        if off != 0:
+            at = _shifted(hour, off, w)
+            checks.append(F.coalesce(at == F.timestamp_add("HOUR", F.lit(-off), F.col(hour)), F.lit(False)))
+    for name, v, off in cols:
+        exprs.append(_shifted(v, off, w).alias(name))
+    framed = complete.select(*keys, hour, *exprs, *[c.alias(f"_ok{i}") for i, c in enumerate(checks)])
+    for i in range(len(checks)):
+        framed = framed.filter(F.col(f"_ok{i}"))
+    return framed.select(*keys, hour, *names)
 
 
 def lag_features(grid: DataFrame, hourly: DataFrame, keys: list[str], values: list[str], n_in: int = 1,
                  hour: str = "hour") -> DataFrame:
     """Every value 1..n_in grid hours earlier, for every grid hour (NULL where absent)."""
-    out = grid.select(*keys, hour)
-    names: list[str] = []
-    for i in range(n_in, 0, -1):
-        out = out.join(shift_hours(hourly, keys, values, i, lag_suffix(i), hour), on=[*keys, hour], how="left")
-        names += [f"{v}{lag_suffix(i)}" for v in values]
-    return out.select(*keys, hour, *names)
+    framed = shift_on_grid(grid, keys, values, n_in, 0, hour)
+    return framed.select(*keys, hour, *[c for c, _, _ in _offset_columns(values, n_in, 0)])
 
 
 def lead_targets(grid: DataFrame, hourly: DataFrame, keys: list[str], values: list[str], n_out: int = 2,
                  hour: str = "hour") -> DataFrame:
     """Every value at this hour and the next n_out - 1 grid hours, by offset then variable."""
-    out = grid.select(*keys, hour, *[F.col(v).alias(f"{v}_t") for v in values])
-    names = [f"{v}_t" for v in values]
-    for i in range(1, n_out):
-        out = out.join(shift_hours(hourly, keys, values, -i, lead_suffix(i), hour), on=[*keys, hour], how="left")
-        names += [f"{v}{lead_suffix(i)}" for v in values]
-    return out.select(*keys, hour, *names)
+    framed = shift_on_grid(grid, keys, values, 0, n_out, hour)
+    return framed.select(*keys, hour, *[c for c, _, _ in _offset_columns(values, 0, n_out)])
 
 
 def chronological_split(df: DataFrame, keys: list[str], order: str = "hour", train_num: int = 7,

@@ -51,8 +51,10 @@ def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.when(F.col("label").isNotNull(), F.lit("train")).otherwise(F.lit("score")).alias("role"))
 
 
-DATASET_COLUMNS = F.array(*[F.struct(F.lit(c).alias("name"), F.lit("double").alias("type"),
-                                     F.lit(True).alias("required")) for c in rf.FEATURES])
+def dataset_columns():
+    """Column specs of the feature rows: name, type 'double', required."""
+    return F.array(*[F.struct(F.lit(c).alias("name"), F.lit("double").alias("type"),
+                              F.lit(True).alias("required")) for c in rf.FEATURES])
 
 
 def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     digests = multiset_digest(rows, rf.FEATURES, ["split"])
     return counts.join(digests, on="split").select(
         "split", "num_rows", (F.col("num_rows") * len(rf.FEATURES)).cast("long").alias("num_elements"),
-        DATASET_COLUMNS.alias("columns"), "digest")
+        dataset_columns().alias("columns"), "digest")
 
 
 def fitted_forest(spark: SparkSession, base_dir: str, num_trees: int = NUM_TREES, seed: int = SEED):

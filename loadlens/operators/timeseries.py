@@ -24,10 +24,12 @@ VARIABLE_MEASURES = ["active_power", "reactive_power", "voltage", "sub_meter_1",
 def exclude_columns(df: DataFrame, exclude: str) -> DataFrame:
     """All columns except ``exclude`` (exact, case-sensitive name), in table order.
 
-    An unknown name returns the frame unchanged. ``DataFrame.drop`` is not used because it
-    resolves names case-insensitively by default.
+    An unknown name returns the frame unchanged. Columns are taken by position, because name
+    lookups (and ``DataFrame.drop``) are case-insensitive by default.
     """
-    return df.select(*[F.col(f"`{c}`") for c in df.columns if c != exclude])
+    names = df.columns
+    positional = df.toDF(*[f"_c{i}" for i in range(len(names))])
+    return positional.select(*[F.col(f"_c{i}").alias(c) for i, c in enumerate(names) if c != exclude])
 
 
 def nan_as_null(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -58,8 +58,14 @@ def clean_readings(readings: DataFrame, keys: list[str] | None = None, time: str
     """
     keys = keys or ["meter_id"]
     measures = measures or VARIABLE_MEASURES
+    # Rows without a key or time cannot be placed in a series. Filtering them here, before the
+    # shuffle, also keeps both uses of this frame in the interpolation plan identical, so Spark
+    # reuses one shuffle instead of scanning and shuffling the readings twice.
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*keys, time]])
     staged = (readings.select(*keys, time, version, *measures)
+              .filter(present)
               .withColumn("hour", hour_floor(time))
+              .filter(F.col("hour").isNotNull())
               .repartition(*keys, "hour"))
     latest = F.max(F.struct(F.col(version).alias("_v"), *[nan_to_null(c).alias(c) for c in measures]))
     return (staged.groupBy(*keys, "hour", time).agg(latest.alias("_latest"))
@@ -67,8 +73,12 @@ def clean_readings(readings: DataFrame, keys: list[str] | None = None, time: str
                     *[F.col(f"_latest.{c}").alias(c) for c in measures]))
 
 
-def _marked(value: str, pos: str) -> Column:
-    return F.when(F.col(value).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(value).alias("v")))
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _marked_sql(value: str, pos: str) -> str:
+    return f"CASE WHEN {_q(value)} IS NOT NULL THEN named_struct('p', {pos}, 'v', {_q(value)}) END"
 
 
 def interpolate_linear(df: DataFrame, keys: list[str], order: str, values: list[str],
@@ -84,56 +94,52 @@ def interpolate_linear(df: DataFrame, keys: list[str], order: str, values: list[
     nearest valid rows are found inside each (keys, chunk) partition with running windows; a
     per-chunk summary (row count, first and last valid row per column) is scanned per series
     to supply offsets and neighbours from other chunks. No window ever spans a whole series.
+    The expressions are written as SQL text so that a plan over many columns is built quickly.
     """
-    part = [*keys, chunk]
-    ordered = Window.partitionBy(*part).orderBy(F.col(order).asc())
-    up = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    down = (Window.partitionBy(*part).orderBy(F.col(order).desc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    part = ", ".join(_q(c) for c in [*keys, chunk])
+    series_part = ", ".join(_q(c) for c in keys)
+    o = _q(order)
+    up = f"OVER (PARTITION BY {part} ORDER BY {o} ASC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    down = f"OVER (PARTITION BY {part} ORDER BY {o} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 
-    x = df.withColumn("_lp", F.row_number().over(ordered))
-    x = x.withColumns({f"_prev_{v}": F.last(_marked(v, "_lp"), ignorenulls=True).over(up) for v in values})
-    x = x.withColumns({f"_next_{v}": F.last(_marked(v, "_lp"), ignorenulls=True).over(down) for v in values})
+    x = df.selectExpr("*", f"row_number() {up} AS _lp")
+    x = x.selectExpr("*", *[f"last({_marked_sql(v, '_lp')}, true) {up} AS `_prev_{v}`" for v in values],
+                     *[f"last({_marked_sql(v, '_lp')}, true) {down} AS `_next_{v}`" for v in values])
 
     # Per chunk: size, and the first and last valid (local position, value) of each column.
-    summary = x.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.min(_marked(v, "_lp")).alias(f"_first_{v}") for v in values],
-        *[F.max(_marked(v, "_lp")).alias(f"_last_{v}") for v in values],
+    summary = x.groupBy(*keys, chunk).agg(
+        F.expr("count(1)").alias("_n"),
+        *[F.expr(f"min({_marked_sql(v, '_lp')})").alias(f"_first_{v}") for v in values],
+        *[F.expr(f"max({_marked_sql(v, '_lp')})").alias(f"_last_{v}") for v in values],
     )
-    by_series = Window.partitionBy(*keys).orderBy(F.col(chunk).asc())
-    before = by_series.rowsBetween(Window.unboundedPreceding, -1)
-    after = (Window.partitionBy(*keys).orderBy(F.col(chunk).desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    summary = summary.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-
-    def shifted(name: str) -> Column:
-        s = F.col(name)
-        return F.when(s.isNotNull(), F.struct((s.p + F.col("_offset")).alias("p"), s.v.alias("v")))
-
-    summary = summary.select(
-        *part, "_offset",
-        *[F.last(shifted(f"_last_{v}"), ignorenulls=True).over(before).alias(f"_carry_prev_{v}") for v in values],
-        *[F.last(shifted(f"_first_{v}"), ignorenulls=True).over(after).alias(f"_carry_next_{v}") for v in values],
+    before = f"OVER (PARTITION BY {series_part} ORDER BY {_q(chunk)} ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    after = f"OVER (PARTITION BY {series_part} ORDER BY {_q(chunk)} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    summary = summary.selectExpr("*", f"coalesce(sum(_n) {before}, 0) AS _offset")
+
+    def shifted(name: str) -> str:
+        return f"CASE WHEN {name} IS NOT NULL THEN named_struct('p', {name}.p + _offset, 'v', {name}.v) END"
+
+    summary = summary.selectExpr(
+        *[_q(c) for c in [*keys, chunk]], "_offset",
+        *[f"last({shifted(f'_last_{v}')}, true) {before} AS `_carry_prev_{v}`" for v in values],
+        *[f"last({shifted(f'_first_{v}')}, true) {after} AS `_carry_next_{v}`" for v in values],
     )
 
-    joined = x.join(summary, on=part, how="inner")
-    pos = F.col("_lp") + F.col("_offset")
-    out = {}
+    joined = x.join(summary, on=[*keys, chunk], how="inner")
+    filled = {}
     for v in values:
-        local_prev, local_next = F.col(f"_prev_{v}"), F.col(f"_next_{v}")
-        a_pos = F.coalesce(local_prev.p + F.col("_offset"), F.col(f"_carry_prev_{v}").p)
-        a_val = F.when(local_prev.isNotNull(), local_prev.v).otherwise(F.col(f"_carry_prev_{v}").v)
-        b_pos = F.coalesce(local_next.p + F.col("_offset"), F.col(f"_carry_next_{v}").p)
-        b_val = F.when(local_next.isNotNull(), local_next.v).otherwise(F.col(f"_carry_next_{v}").v)
-        line = a_val + (b_val - a_val) * (pos - a_pos).cast("double") / (b_pos - a_pos).cast("double")
-        filled = (F.when(F.col(v).isNotNull(), F.col(v))
-                  .when(a_pos.isNull() | ((pos - a_pos) > limit), F.lit(None))
-                  .when(b_pos.isNull(), a_val)
-                  .otherwise(line))
-        out[v] = nan_to_null(filled)
-    keep = [c for c in df.columns]
-    return joined.select(*[out[c].alias(c) if c in out else F.col(c) for c in keep])
+        a_pos = f"coalesce(`_prev_{v}`.p + _offset, `_carry_prev_{v}`.p)"
+        a_val = f"(CASE WHEN `_prev_{v}` IS NOT NULL THEN `_prev_{v}`.v ELSE `_carry_prev_{v}`.v END)"
+        b_pos = f"coalesce(`_next_{v}`.p + _offset, `_carry_next_{v}`.p)"
+        b_val = f"(CASE WHEN `_next_{v}` IS NOT NULL THEN `_next_{v}`.v ELSE `_carry_next_{v}`.v END)"
+        pos = "(_lp + _offset)"
+        line = (f"{a_val} + ({b_val} - {a_val}) * CAST({pos} - {a_pos} AS DOUBLE) "
+                f"/ CAST({b_pos} - {a_pos} AS DOUBLE)")
+        value = (f"CASE WHEN {_q(v)} IS NOT NULL THEN {_q(v)} "
+                 f"WHEN {a_pos} IS NULL OR {pos} - {a_pos} > {int(limit)} THEN NULL "
+                 f"WHEN {b_pos} IS NULL THEN {a_val} ELSE {line} END")
+        filled[v] = f"nanvl({value}, CAST(NULL AS DOUBLE)) AS {_q(v)}"
+    return joined.selectExpr(*[filled.get(c, _q(c)) for c in df.columns])
 
 
 def resample_mean(df: DataFrame, keys: list[str], values: list[str], hour: str = "hour") -> DataFrame:

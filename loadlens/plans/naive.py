@@ -94,9 +94,21 @@ def raise_on_non_finite(counts: DataFrame) -> None:
 def check_finite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per meter and split, counts of rows with non-finite features or labels.
 
-    The returned frame is lazy; call :func:`raise_on_non_finite` on it (as the forecast jobs do)
-    to fail when any count is non-zero.
+    The returned frame is lazy. :func:`check_finite_strict` writes it and fails the job when any
+    count is non-zero; the forecast jobs instead reject only the meters with non-finite rows.
     """
     return check_finite_counts(series.prepared_split(spark, base_dir)).select(
         "meter_id", "split", F.col("n").cast("long"), F.col("bad_features").cast("long"),
         F.col("bad_labels").cast("long"))
+
+
+def check_finite_strict(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the per-meter, per-split counts of :func:`check_finite` as a snapshot, then raise
+    one error for bad features and one for bad labels when any count is non-zero.
+
+    Returns the written counts when everything is finite.
+    """
+    counts = write_snapshot(spark, check_finite(spark, base_dir), "finite_checks", out_dir)
+    raise_on_non_finite(counts)
+    return counts
+

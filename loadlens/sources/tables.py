@@ -84,3 +84,24 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of ``base_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, partition_column: str | None = None,
+                    lower_bound=None, upper_bound=None, num_partitions: int | None = None,
+                    properties: dict | None = None) -> DataFrame:
+    """Read a database table in parallel and give it the declared schema of table ``name``.
+
+    With ``partition_column`` and bounds, Spark issues ``num_partitions`` range queries in
+    parallel; column pruning and simple filters of the job are pushed into those queries. The
+    columns are cast to the declared types and taken in declared order.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
+                  .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions or 1)))
+    df = reader.load()
+    schema = SCHEMAS[name]
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields if f.name in df.columns])
+

@@ -8,7 +8,7 @@ constant limit, which Spark plans as a partial group limit before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.columns import epoch_millis_to_ts, format_run_name, parse_run_version
@@ -300,7 +300,3 @@ def duplicate_metric_audit(metrics: DataFrame) -> DataFrame:
     keys = per_key.groupBy("run_id").agg(F.count(F.lit(1)).cast("long").alias("n_keys"),
                                          F.count_if(F.col("_t") >= 2).cast("long").alias("n_relogged"))
     return per_run.join(keys, on="run_id", how="left").select("run_id", "n_rows", "n_distinct", "n_keys", "n_relogged")
-
-
-def exact(c: str, value: str) -> Column:
-    return F.col(c) == F.lit(value)

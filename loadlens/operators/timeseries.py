@@ -37,18 +37,6 @@ def nan_as_null(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: nan_to_null(c) for c in columns})
 
 
-def latest_version(df: DataFrame, keys: list[str], time: str, version: str, values: list[str]) -> DataFrame:
-    """One row per (keys, time): the row with the greatest ``version`` column.
-
-    Exact repeats share their version and values, so any of them is the answer. Runs as a hash
-    aggregate of one struct, which Spark combines map-side before the shuffle.
-    """
-    latest = F.max(F.struct(F.col(version).alias("_v"), *[F.col(c) for c in values])).alias("_latest")
-    return (df.groupBy(*keys, time).agg(latest)
-            .select(*keys, time, F.col(f"_latest._v").alias(version),
-                    *[F.col(f"_latest.{c}").alias(c) for c in values]))
-
-
 def clean_readings(readings: DataFrame, keys: list[str] | None = None, time: str = "dt",
                    version: str = "received_at", measures: list[str] | None = None) -> DataFrame:
     """Clean readings: NaN as NULL and, per (keys, time), only the latest received row.
@@ -259,7 +247,3 @@ def chronological_split(df: DataFrame, keys: list[str], order: str = "hour", tra
     r = F.row_number().over(w).cast("long")
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("long")
     return df.withColumn("split", F.when(r * train_den > n * train_num, F.lit("test")).otherwise(F.lit("train")))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

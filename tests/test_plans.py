@@ -52,3 +52,41 @@ def test_strict_finiteness_check_raises_two_messages(spark, sf01):
     with pytest.raises(naive.NonFiniteInputError) as err:
         naive.check_finite_strict(spark, sf01)
     assert "features" in str(err.value) and "labels" in str(err.value)
+
+
+def test_approximate_reports_stay_within_their_bounds(spark, sf01):
+    from pyspark.sql import functions as F
+    from pyspark.sql import Window
+
+    from loadlens.functions.columns import is_finite
+    from loadlens.operators import timeseries as ts
+    from loadlens.sources.tables import read_table
+
+    readings = read_table(spark, sf01, "readings")
+    exact = {r["day"]: r["n"] for r in readings.groupBy(F.to_date("dt").alias("day")).agg(
+        F.countDistinct("meter_id").alias("n")).collect()}
+    for r in quality.approx_distinct_meters(spark, sf01).collect():
+        assert abs(r["n_meters"] - exact[r["day"]]) <= max(1, 0.05 * exact[r["day"]])
+    values = ts.clean_readings(readings, ["meter_id"], measures=["active_power"]).filter(is_finite("active_power"))
+    ranked = values.select("meter_id", "active_power", F.rank().over(Window.partitionBy("meter_id").orderBy("active_power")).alias("lo"),
+                           F.count(F.lit(1)).over(Window.partitionBy("meter_id", "active_power")).alias("ties"))
+    ranges = {}
+    for r in ranked.collect():
+        ranges.setdefault(r["meter_id"], {})[r["active_power"]] = (r["lo"], r["lo"] + r["ties"] - 1)
+    for r in quality.approx_reading_quantiles(spark, sf01).collect():
+        n = r["n"]
+        for q, v in ((0.5, r["p50"]), (0.95, r["p95"])):
+            lo, hi = ranges[r["meter_id"]][v]
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_per_group_baselines_flag_by_their_own_thresholds(spark):
+    from loadlens.operators import regression as reg
+
+    scores = spark.createDataFrame([("a", 0.7, 0.9, 0.1), ("b", 0.7, 0.9, 0.1), ("c", None, None, None)],
+                                   "meter_id string, rmse double, r2 double, mae double")
+    base = spark.createDataFrame([("a", 0.5, 0.8, 0.3, 0.1, 0.05, 0.05), ("b", 0.65, 0.8, 0.3, 0.1, 0.05, 0.05)],
+                                 "meter_id string, base_rmse double, base_r2 double, base_mae double, "
+                                 "tol_rmse double, tol_r2 double, tol_mae double")
+    got = {r["meter_id"]: r["flagged"] for r in reg.flag_by_baselines(scores, base, ["meter_id"]).collect()}
+    assert got == {"a": True, "b": False, "c": False}

@@ -166,3 +166,31 @@ def run_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_metric_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run: how much of its metric log is repeated writes and which keys were re-logged."""
     return hist.duplicate_metric_audit(_t(spark, base_dir, "run_metrics"))
+
+
+METER_TAG = "meter_id"
+
+
+def meter_forecast_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per meter named by a run's 'meter_id' tag (case and blanks normalised): its top-level and
+    nested runs, its latest top-level run and that run's current initial and final RMSE."""
+    runs = _t(spark, base_dir, "runs")
+    tags = hist.run_tag(_t(spark, base_dir, "run_tags"), METER_TAG, "_meter")
+    tagged = runs.join(tags, on="run_id", how="inner").withColumn("meter_id", F.upper(F.trim("_meter")))
+    top = tagged.filter(F.col("parent_run_id").isNull())
+    # Latest top-level run: greatest start_time, ties to the smaller run_id.
+    latest = top.groupBy("meter_id").agg(
+        F.min(F.struct((-F.col("start_time")).alias("_neg"), "run_id", "start_time")).alias("_last"))
+    counts = tagged.groupBy("meter_id").agg(
+        F.count_if(F.col("parent_run_id").isNull()).cast("long").alias("n_runs"),
+        F.count_if(F.col("parent_run_id").isNotNull()).cast("long").alias("n_nested"))
+    metrics = hist.latest_metrics(_t(spark, base_dir, "run_metrics")).filter(F.col("owner_type") == "run")
+    scores = metrics.groupBy(F.col("owner_id").alias("last_run_id")).agg(
+        F.max(F.when(F.col("key") == "initial_rmse", F.col("value"))).alias("last_initial_rmse"),
+        F.max(F.when(F.col("key") == "final_rmse", F.col("value"))).alias("last_final_rmse"))
+    out = (counts.join(latest, on="meter_id", how="left")
+           .select("meter_id", "n_runs", "n_nested", F.col("_last.run_id").alias("last_run_id"),
+                   F.col("_last.start_time").alias("last_start_time"))
+           .join(scores, on="last_run_id", how="left"))
+    return out.select("meter_id", "n_runs", "n_nested", "last_run_id", "last_start_time", "last_initial_rmse",
+                      "last_final_rmse")

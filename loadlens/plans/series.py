@@ -145,3 +145,17 @@ def align_features_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The n prepared rows smallest by (meter_id, hour), meter_id in byte order."""
     return prepare_series(spark, base_dir).orderBy("meter_id", "hour").limit(n)
+
+
+def meter_daily_energy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per meter and day of its hourly grid: grid hours, hours with a mean, energy and peak.
+
+    energy_kwh sums the hourly mean active power over the hours that have one (a mean in kW
+    over one hour is that many kWh); peak_kw is the highest hourly mean.
+    """
+    grid = resample_mean(spark, base_dir)
+    return grid.groupBy("meter_id", F.to_date("hour").alias("day")).agg(
+        F.count(F.lit(1)).cast("long").alias("grid_hours"),
+        F.count("var1").cast("long").alias("hours_with_data"),
+        F.sum("var1").alias("energy_kwh"),
+        F.max("var1").alias("peak_kw"))

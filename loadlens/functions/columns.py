@@ -52,10 +52,6 @@ def hour_floor(c) -> Column:
     return F.timestamp_add("HOUR", hours, F.expr(EPOCH_NTZ))
 
 
-def add_hours(c, n: int) -> Column:
-    return F.timestamp_add("HOUR", F.lit(n), col(c))
-
-
 def epoch_millis_to_ts(c) -> Column:
     """Epoch milliseconds to a TIMESTAMP instant at millisecond precision."""
     return F.timestamp_millis(col(c))

@@ -7,8 +7,6 @@ recomputes from the written files rather than from the raw inputs).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.session import new_output_dir
@@ -19,12 +17,3 @@ def write_snapshot(spark: SparkSession, df: DataFrame, kind: str, out_dir: str |
     path = out_dir or new_output_dir(spark, kind)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def append_rows(spark: SparkSession, df: DataFrame, table_dir: str) -> None:
-    """Append rows to a Parquet table folder (created on first use)."""
-    df.write.mode("append").parquet(table_dir)
-
-
-def table_dir(root: str, name: str) -> str:
-    return os.path.join(root, name)

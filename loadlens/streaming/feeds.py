@@ -88,10 +88,48 @@ def ingest_readings(spark: SparkSession, source_dir: str, root: str, files_per_b
     return _run(writer, os.path.join(root, "_checkpoint"), once)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def current_rows(spark: SparkSession, root: str, log: str, key: list[str], version: list[str],
+                 columns: list[str]) -> DataFrame:
+    """Latest version per key over a batch log, starting from its newest compaction if any.
+
+    Batch folders are ``<root>/<log>/batch=<id>``; compactions ``<root>/<log>_compacted/upto=<id>``
+    hold the current rows as of batch ``id``, so only later batches are read on top of one.
+    """
+    batches = spark.read.parquet(os.path.join(root, log))
+    compacted_dir = os.path.join(root, f"{log}_compacted")
+    if not _exists(spark, compacted_dir):
+        return latest_rows(batches, key, version, columns)
+    compacted = spark.read.parquet(compacted_dir)
+    upto = compacted.select(F.max("upto")).scalar()
+    newest = compacted.filter(F.col("upto") == upto).select(*columns, F.lit(-1).cast("long").alias("batch"))
+    later = batches.filter(F.col("batch") > upto).select(*columns, F.col("batch").cast("long"))
+    return latest_rows(newest.unionByName(later), key, version, columns)
+
+
+def compact(spark: SparkSession, root: str, log: str, key: list[str], version: list[str], columns: list[str]) -> str:
+    """Write the current rows of a batch log as a compaction covering every batch written so far.
+
+    Later reads start from it; the batch folders stay in place.
+    """
+    last = spark.read.parquet(os.path.join(root, log)).select(F.max("batch")).first()[0]
+    target = os.path.join(root, f"{log}_compacted", f"upto={last}")
+    current_rows(spark, root, log, key, version, columns).write.mode("overwrite").parquet(target)
+    return target
+
+
 def clean_table(spark: SparkSession, root: str) -> DataFrame:
     """The clean readings: per (meter_id, dt) the valid row with the greatest received_at."""
-    changes = spark.read.schema(READINGS).parquet(os.path.join(root, "changes"))
-    return latest_rows(changes, READING_KEY, ["received_at"], READINGS.fieldNames())
+    return current_rows(spark, root, "changes", READING_KEY, ["received_at"], READINGS.fieldNames())
+
+
+def compact_clean_table(spark: SparkSession, root: str) -> str:
+    return compact(spark, root, "changes", READING_KEY, ["received_at"], READINGS.fieldNames())
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
@@ -135,11 +173,17 @@ def hourly_means_stream(spark: SparkSession, source_dir: str, root: str, files_p
     return _run(writer, os.path.join(root, "_checkpoint"), once)
 
 
+HOURLY_COLUMNS = ["batch_id", "meter_id", "hour", "n_readings", *VARIABLES]
+
+
 def hourly_means_table(spark: SparkSession, root: str) -> DataFrame:
     """Current hourly means: per (meter_id, hour) the row written by the latest batch."""
-    hourly = spark.read.parquet(os.path.join(root, "hourly"))
-    cols = ["meter_id", "hour", "n_readings", *VARIABLES]
-    return latest_rows(hourly, ["meter_id", "hour"], ["batch_id"], ["batch_id", *cols]).select(*cols)
+    rows = current_rows(spark, root, "hourly", ["meter_id", "hour"], ["batch_id"], HOURLY_COLUMNS)
+    return rows.select(*HOURLY_COLUMNS[1:])
+
+
+def compact_hourly_means(spark: SparkSession, root: str) -> str:
+    return compact(spark, root, "hourly", ["meter_id", "hour"], ["batch_id"], HOURLY_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -164,7 +208,11 @@ def latest_metrics_stream(spark: SparkSession, source_dir: str, root: str, files
 
 
 def latest_metrics_table(spark: SparkSession, root: str) -> DataFrame:
-    latest = spark.read.parquet(os.path.join(root, "latest"))
-    merged = latest.groupBy(*METRIC_KEY).agg(F.max("_b").alias("_b"))
+    """Current value per (owner_type, owner_id, key): the greatest state any batch emitted."""
+    merged = current_rows(spark, root, "latest", METRIC_KEY, ["_b"], [*METRIC_KEY, "_b"])
     return merged.select(*METRIC_KEY, F.col("_b.value").alias("value"), F.col("_b.step").alias("step"),
                          F.col("_b.timestamp").alias("timestamp"))
+
+
+def compact_latest_metrics(spark: SparkSession, root: str) -> str:
+    return compact(spark, root, "latest", METRIC_KEY, ["_b"], [*METRIC_KEY, "_b"])

@@ -128,3 +128,17 @@ def test_artifact_listing_reads_metadata_only(spark, tmp_path):
     assert "content" not in plan.split("ReadSchema")[-1].split("\n")[0]
     sizes = {os.path.basename(r["path"]): r["size_bytes"] for r in got.collect()}
     assert sizes["f.txt"] == 5
+
+
+def test_compaction_keeps_reads_equal(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    root = str(tmp_path / "out")
+    deliver(spark, [reading("m", 0, 1, 1.0), reading("m", 5, 2, 2.0)], feed, "a")
+    feeds.ingest_readings(spark, os.path.join(feed, "*"), root)
+    before = sorted(tuple(r) for r in feeds.clean_table(spark, root).collect())
+    feeds.compact_clean_table(spark, root)
+    assert sorted(tuple(r) for r in feeds.clean_table(spark, root).collect()) == before
+    deliver(spark, [reading("m", 0, 50, 9.0)], feed, "b")
+    feeds.ingest_readings(spark, os.path.join(feed, "*"), root)
+    after = {r["dt"]: r["active_power"] for r in feeds.clean_table(spark, root).collect()}
+    assert after == {T0: 9.0, T0 + timedelta(minutes=5): 2.0}

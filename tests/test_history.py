@@ -88,3 +88,19 @@ def test_latest_metrics_orders_nan_highest(spark):
     assert got["step"] == 9 and got["value"] == 9.0
     tie = hist.latest_metrics(df.filter(F.col("step") == 1)).first()
     assert tie["value"] != tie["value"]
+
+
+def test_ensure_experiments_is_idempotent(spark):
+    # Made-up experiments: near spellings must not match, deleted ones still count as existing.
+    exps = spark.createDataFrame([("0", "Default", None, "active", 0, 0), ("7", "Trials", None, "deleted", 0, 0),
+                                  ("x", "Trials ", None, "active", 0, 0)], EXPERIMENTS)
+    names = spark.createDataFrame([("Trials",), ("trials",), ("New",), ("New",)], "name string")
+    result, created = hist.ensure_experiments(exps, names, 123)
+    got = {r["name"]: r for r in result.collect()}
+    assert got["Trials"]["experiment_id"] == "7" and not got["Trials"]["created"]
+    assert got["trials"]["created"] and got["New"]["created"]
+    new_ids = {got["trials"]["experiment_id"], got["New"]["experiment_id"]}
+    assert len(new_ids) == 2 and not new_ids & {"0", "7", "x"}
+    again, created_again = hist.ensure_experiments(exps.unionByName(created), names, 456)
+    assert created_again.count() == 0
+    assert {r["name"]: r["experiment_id"] for r in again.collect()} == {k: v["experiment_id"] for k, v in got.items()}

@@ -63,6 +63,13 @@ def store_dir(spark: SparkSession) -> str:
     return os.path.join(checkpoint_dir(spark), "loadlens-store")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever filesystem its URI names (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def new_output_dir(spark: SparkSession, kind: str) -> str:
     """A fresh, never-reused folder under the store root for one job's output."""
     return os.path.join(store_dir(spark), kind, uuid.uuid4().hex)

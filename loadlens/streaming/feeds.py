@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.columns import hour_floor, is_infinite, nan_to_null
 from loadlens.operators.timeseries import VARIABLE_MEASURES, VARIABLES
+from loadlens.session import path_exists
 from loadlens.sources.tables import MEASURES, READINGS, RUN_METRICS
 
 READING_KEY = ["meter_id", "dt"]
@@ -88,12 +89,6 @@ def ingest_readings(spark: SparkSession, source_dir: str, root: str, files_per_b
     return _run(writer, os.path.join(root, "_checkpoint"), once)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def current_rows(spark: SparkSession, root: str, log: str, key: list[str], version: list[str],
                  columns: list[str]) -> DataFrame:
     """Latest version per key over a batch log, starting from its newest compaction if any.
@@ -103,7 +98,7 @@ def current_rows(spark: SparkSession, root: str, log: str, key: list[str], versi
     """
     batches = spark.read.parquet(os.path.join(root, log))
     compacted_dir = os.path.join(root, f"{log}_compacted")
-    if not _exists(spark, compacted_dir):
+    if not path_exists(spark, compacted_dir):
         return latest_rows(batches, key, version, columns)
     compacted = spark.read.parquet(compacted_dir)
     upto = compacted.select(F.max("upto")).scalar()

@@ -159,3 +159,13 @@ def meter_daily_energy(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("var1").cast("long").alias("hours_with_data"),
         F.sum("var1").alias("energy_kwh"),
         F.max("var1").alias("peak_kw"))
+
+
+def meter_load_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per meter and hour of day (0-23): hours with a mean, and the mean and highest hourly active
+    power, the daily shape a forecaster for that meter should reproduce."""
+    h = hourly(spark, base_dir).filter(F.col("var1").isNotNull())
+    return h.groupBy("meter_id", F.hour("hour").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_hours"),
+        F.avg("var1").alias("mean_kw"),
+        F.max("var1").alias("max_kw"))

@@ -81,24 +81,31 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for grouped pandas functions).
 
-    Zips the package once per application into the store folder and adds it with ``addPyFile``,
-    which distributes it to every executor. Does nothing when workers can import it already
-    through an installed package (the zip then only shadows an identical copy).
+    Zips the package once per application into the shared store folder (through the Hadoop
+    filesystem API, so any filesystem the cluster uses works) and adds it with ``addPyFile``,
+    which distributes it to every executor.
     """
+    import io
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(new_output_dir(spark, "pyfiles"), "loadlens.zip")
-    if "://" not in target or target.startswith("file://"):
-        os.makedirs(os.path.dirname(target.replace("file://", "")), exist_ok=True)
-    with zipfile.ZipFile(target.replace("file://", ""), "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("loadlens", os.path.relpath(full, pkg_dir)))
+    target = os.path.join(new_output_dir(spark, "pyfiles"), "loadlens.zip")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

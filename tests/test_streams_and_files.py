@@ -142,3 +142,23 @@ def test_compaction_keeps_reads_equal(spark, tmp_path):
     feeds.ingest_readings(spark, os.path.join(feed, "*"), root)
     after = {r["dt"]: r["active_power"] for r in feeds.clean_table(spark, root).collect()}
     assert after == {T0: 9.0, T0 + timedelta(minutes=5): 2.0}
+
+
+def test_write_runs_records_params_and_tags(spark, tmp_path):
+    from loadlens.sinks.runs import write_runs
+    from loadlens.sinks.tracking import TrackingStore
+
+    # Made-up runs: one with params and tags, one nested run with neither.
+    results = spark.createDataFrame(
+        [("r1", "0", "Base v1", None, "u", 3, 4, "active", "s3://x/r1", 1, 2, {"n_estimators": "80", "notes": " x "},
+          {"sys.runName": "Base v1"}),
+         ("r2", "0", None, "r1", "u", 1, 4, "active", "s3://x/r2", 3, None, None, None)],
+        "run_id string, experiment_id string, run_name string, parent_run_id string, user_id string, status int, "
+        "source_type int, lifecycle_stage string, artifact_uri string, start_time long, end_time long, "
+        "params map<string,string>, tags map<string,string>")
+    store = TrackingStore(spark, root=str(tmp_path / "store"))
+    out = {r["run_id"]: r for r in write_runs(results, store).collect()}
+    assert out["r1"]["n_params"] == 2 and out["r1"]["n_tags"] == 1
+    assert out["r2"]["n_params"] == 0 and out["r2"]["parent_run_id"] == "r1" and out["r2"]["end_time"] is None
+    params = {(r["owner_id"], r["key"]): r["value"] for r in store.added("run_params").collect()}
+    assert params == {("r1", "n_estimators"): "80", ("r1", "notes"): " x "}

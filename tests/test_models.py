@@ -107,3 +107,18 @@ def test_forest_save_load_gives_same_predictions(spark, tmp_path):
     acc = np.mean([r["prediction"] == row[-1] for r, row in zip(p1, rows)])
     assert acc >= 0.8
     assert all(abs(sum(r["probability"]) - 1) < 1e-9 for r in p1)
+
+
+def test_saved_classifier_can_be_loaded_and_scored(spark, sf001):
+    from loadlens.plans import classifier
+    from loadlens.sinks.tracking import TrackingStore
+
+    store = TrackingStore(spark, base_dir=sf001)
+    saved = classifier.save_models(spark, sf001, store).collect()
+    assert len(saved) == 1 and saved[0]["name"] == "model" and saved[0]["signature"]
+    uri = f"runs:/{saved[0]['source_run_id']}/model"
+    scored = classifier.score_saved_model(spark, sf001, uri, store)
+    assert scored.columns == ["sample_id", "prediction"]
+    assert scored.filter((F.col("prediction") < 0) | (F.col("prediction") > 2)).count() == 0
+    with pytest.raises(classifier.UnknownModelError):
+        classifier.score_saved_model(spark, sf001, "models:/m-unknown", store)

@@ -90,3 +90,12 @@ def test_per_group_baselines_flag_by_their_own_thresholds(spark):
                                  "tol_rmse double, tol_r2 double, tol_mae double")
     got = {r["meter_id"]: r["flagged"] for r in reg.flag_by_baselines(scores, base, ["meter_id"]).collect()}
     assert got == {"a": True, "b": False, "c": False}
+
+
+def test_read_series_uses_the_declared_schema(spark, sf001):
+    from loadlens.sources.tables import READINGS
+
+    df = series.read_series(spark, sf001)
+    want = [(f.name, f.dataType.simpleString()) for f in READINGS.fields if f.name != "global_intensity"]
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == want
+    assert dict(want)["dt"] == "timestamp_ntz"

@@ -43,12 +43,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Raises when the session names none: lineage cuts and snapshots must land on storage every
     executor can reach, so the caller has to configure it.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    value = spark.conf.get("spark.checkpoint.dir", None) or current
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(value)
+    if not current:
+        spark.sparkContext.setCheckpointDir(value)
     return value
 
 

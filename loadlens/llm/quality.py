@@ -115,7 +115,7 @@ def vote(model: QualityModel, vectors: np.ndarray) -> np.ndarray:
     for start in range(0, len(vectors), _BLOCK):
         cosines = vectors[start:start + _BLOCK] @ model.vectors.T
         top = np.argpartition(cosines, -nearest, axis=1)[:, -nearest:]
-        weight = np.maximum(np.take_along_axis(cosines, top, axis=1), 1e-6) ** 8
+        weight = np.maximum(np.take_along_axis(cosines, top, axis=1).astype(float), 1e-6) ** 8
         out[start:start + _BLOCK] = (weight * model.labels[top]).sum(axis=1) / weight.sum(axis=1)
     return out
 

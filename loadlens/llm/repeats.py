@@ -4,7 +4,8 @@ A window of ``2 * BLOCK`` words that occurs twice contains, wherever the earlier
 the non-overlapping ``BLOCK``-word blocks of that copy. So the index holds those blocks only, and
 every rolling ``BLOCK``-word window probes it. Hits are extended: all full windows around a hit are
 compared by their 64-bit hash (and the bits that choose the bucket), each one that starts earlier
-elsewhere is a repeat, and overlapping repeats make up the maximal repeated passages.
+elsewhere is a repeat, and overlapping repeats make up the maximal repeated passages. A false hit only
+costs a comparison, so probes travel with 32 bits of their hash.
 
 Both comparisons exchange packed arrays, not rows. What a batch can settle on its own is settled
 there: of a passage that it holds many times only one copy travels on, so common passages do not
@@ -106,7 +107,7 @@ def window_repeats(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tu
     return order[later], order[~later]
 
 
-def _exchange(packed: DataFrame, judge: Callable) -> DataFrame:
+def _exchange(packed: DataFrame, judge: Callable, kind: type) -> DataFrame:
     """Bring equal keys together and return the starts that ``judge`` finds, per document."""
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
@@ -115,7 +116,7 @@ def _exchange(packed: DataFrame, judge: Callable) -> DataFrame:
             docs = np.concatenate([_values(data, np.int64) for data in part["docs"]])
             starts = np.concatenate([_values(data, np.int32) for data in part["starts"]])
             if not settled:
-                keys = np.concatenate([np.frombuffer(data, np.uint64) for data in part["keys"]])
+                keys = np.concatenate([np.frombuffer(data, kind) for data in part["keys"]])
                 found = judge(keys, docs, starts)[0]
                 docs, starts = docs[found], starts[found]
             out += _by_document(docs, starts)
@@ -133,7 +134,7 @@ def _by_document(docs: np.ndarray, starts: np.ndarray) -> list[tuple[int, bytes]
     return [(int(docs[at]), part.tobytes()) for at, part in zip(begin, np.split(starts, begin[1:]))]
 
 
-def _pack(parts: list[tuple], judge: Callable, buckets: int) -> pd.DataFrame:
+def _pack(parts: list[tuple], judge: Callable, buckets: int, kind: type) -> pd.DataFrame:
     """Settle a chunk of (keys, second hashes, doc id, starts) and pack the rest by bucket."""
     keys = np.concatenate([part[0] for part in parts])
     bucket = (np.concatenate([part[1] for part in parts]) % np.uint64(buckets)).astype(np.int32)
@@ -145,20 +146,20 @@ def _pack(parts: list[tuple], judge: Callable, buckets: int) -> pd.DataFrame:
     onward = onward[np.argsort(bucket[onward], kind="stable")]
     begin = np.flatnonzero(np.append(True, np.diff(bucket[onward]) != 0)) if len(onward) else []
     for part in np.split(onward, begin[1:]) if len(onward) else []:
-        rows.append((int(bucket[part[0]]), False, keys[part].tobytes(), _planes(docs[part]), _planes(starts[part])))
+        rows.append((int(bucket[part[0]]), False, keys[part].astype(kind).tobytes(), _planes(docs[part]), _planes(starts[part])))
     return pd.DataFrame(rows, columns=["bucket", "settled", "keys", "docs", "starts"])
 
 
-def _packed(parts: Iterator[tuple], judge: Callable, buckets: int) -> Iterator[pd.DataFrame]:
+def _packed(parts: Iterator[tuple], judge: Callable, buckets: int, kind: type) -> Iterator[pd.DataFrame]:
     chunk, size = [], 0
     for part in parts:
         chunk.append(part)
         size += len(part[0])
         if size >= _CHUNK_WORDS:
-            yield _pack(chunk, judge, buckets)
+            yield _pack(chunk, judge, buckets, kind)
             chunk, size = [], 0
     if chunk:
-        yield _pack(chunk, judge, buckets)
+        yield _pack(chunk, judge, buckets, kind)
 
 
 def _usable(batch: pd.DataFrame, *columns: str) -> Iterator[tuple]:
@@ -181,7 +182,7 @@ def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
                 for doc, text in _usable(batch, "id", "text"):
                     if hashes := window_hashes(text):
                         yield hashes[0], hashes[1], doc, np.arange(len(hashes[0]))
-        return _packed(parts(), block_hits, buckets)
+        return _packed(parts(), block_hits, buckets, np.uint32)
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def parts() -> Iterator[tuple]:
@@ -194,12 +195,12 @@ def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
                     np.add.at(near, at + 1, -1)
                     starts = np.flatnonzero(np.cumsum(near)[:len(hashes[2])])
                     yield hashes[2][starts], hashes[3][starts], doc, starts
-        return _packed(parts(), window_repeats, buckets)
+        return _packed(parts(), window_repeats, buckets, np.uint64)
 
-    hits = (_exchange(docs.mapInPandas(probe, _PACKED), block_hits)
+    hits = (_exchange(docs.mapInPandas(probe, _PACKED), block_hits, np.uint32)
             .groupBy("id").agg(F.collect_list("starts").alias("hits")))
     around = docs.join(hits, "id", "left").select("id", "text", "hits")
-    return _exchange(around.mapInPandas(extend, _PACKED), window_repeats)
+    return _exchange(around.mapInPandas(extend, _PACKED), window_repeats, np.uint64)
 
 
 def cut(text: str, starts: np.ndarray) -> tuple[str, int]:

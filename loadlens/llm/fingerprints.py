@@ -99,6 +99,19 @@ def dump(made: Sketch) -> str:
     return base64.b64encode(np.uint32(made.items).tobytes() + made.cells.tobytes()).decode()
 
 
+_recent: dict[bytes, str] = {}
+
+
+def fingerprint_text(text: str) -> str:
+    """Fingerprint of one text; texts met again shortly after are not sketched anew."""
+    key = xxhash.xxh3_128_digest(text.encode("utf-8", "surrogatepass"))
+    if key not in _recent:
+        if len(_recent) >= 20_000:
+            _recent.clear()
+        _recent[key] = dump(sketch(text))
+    return _recent[key]
+
+
 def load(fingerprint: str) -> Sketch:
     data = base64.b64decode(fingerprint)
     return Sketch(int(np.frombuffer(data[:4], np.uint32)[0]), np.frombuffer(data[4:], _CELL))
@@ -147,7 +160,7 @@ def fingerprint(text: str) -> Column:
     """Fingerprint of a whole text column; null counts as empty."""
     @F.pandas_udf("string")
     def made(texts: pd.Series) -> pd.Series:
-        return pd.Series([dump(sketch(value or "")) for value in texts], dtype=object)
+        return pd.Series([fingerprint_text(value or "") for value in texts], dtype=object)
 
     return made(F.col(text))
 

@@ -58,7 +58,7 @@ def epoch_millis_to_ts(c) -> Column:
 
 
 # A run version is an optional sign followed by digits that fit a signed 64-bit integer.
-VERSION_PATTERN = r"^[+-]?[0-9]+$"
+VERSION_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_run_version(name, base: str) -> Column:

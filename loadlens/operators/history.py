@@ -85,12 +85,13 @@ def next_run_version(experiments: DataFrame, runs: DataFrame, tags: DataFrame, b
     """Per experiment: one more than the highest version among its k most recent runs' names.
 
     The limit applies before any name test; a name is the run's run-name tag ('' if absent).
+    NULL if the highest version is the largest 64-bit number.
     """
     recent = recent_runs(runs, k).join(run_tag(tags, RUN_NAME_TAG, "_name"), on="run_id", how="left")
     versions = recent.select("experiment_id", parse_run_version(F.coalesce("_name", F.lit("")), base).alias("v"))
     top = versions.groupBy("experiment_id").agg(F.max("v").alias("_max"))
     out = experiments.select("experiment_id").join(top, on="experiment_id", how="left")
-    nxt = (F.greatest(F.coalesce(F.col("_max"), F.lit(0)), F.lit(0)) + 1).cast("long")
+    nxt = F.try_add(F.greatest(F.coalesce(F.col("_max"), F.lit(0)), F.lit(0)).cast("long"), F.lit(1).cast("long"))
     return out.select("experiment_id", nxt.alias("next_version"), format_run_name(base, nxt).alias("next_run_name"))
 
 
@@ -300,3 +301,18 @@ def duplicate_metric_audit(metrics: DataFrame) -> DataFrame:
     keys = per_key.groupBy("run_id").agg(F.count(F.lit(1)).cast("long").alias("n_keys"),
                                          F.count_if(F.col("_t") >= 2).cast("long").alias("n_relogged"))
     return per_run.join(keys, on="run_id", how="left").select("run_id", "n_rows", "n_distinct", "n_keys", "n_relogged")
+
+
+def version_stage_changes(snapshots: DataFrame) -> DataFrame:
+    """Stage changes of every registered version, numbered per name, from registry snapshots.
+
+    A version's first snapshot counts as a change from NULL; a snapshot without the version is no
+    change. Only changes are ordered per name, not snapshots.
+    """
+    before = Window.partitionBy("name", "version").orderBy("snapshot_at")
+    seen = (snapshots.select("name", "version", "snapshot_at", "current_stage").distinct()
+            .withColumn("from_stage", F.lag("current_stage").over(before))
+            .filter(~F.col("current_stage").eqNullSafe(F.col("from_stage"))))
+    order = Window.partitionBy("name").orderBy("snapshot_at", "version")
+    return seen.select("name", F.row_number().over(order).cast("long").alias("change_no"), "version", "from_stage",
+                       F.col("current_stage").alias("to_stage"), F.col("snapshot_at").alias("changed_at"))

@@ -168,6 +168,11 @@ def duplicate_metric_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.duplicate_metric_audit(_t(spark, base_dir, "run_metrics"))
 
 
+def model_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per registered model name, its versions' stage changes in order of time."""
+    return hist.version_stage_changes(_t(spark, base_dir, "version_snapshots"))
+
+
 METER_TAG = "meter_id"
 
 

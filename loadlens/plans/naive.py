@@ -43,6 +43,17 @@ def degradation_gate(spark: SparkSession, base_dir: str) -> DataFrame:
                     reg.degradation_flag(F.col("rmse"), F.col("r2"), F.col("mae")).alias("flagged"))
 
 
+def forecast_drift_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per meter and ISO week (named by its Monday): finite forecast pairs and their RMSE.
+
+    A rising error shows when a meter's pattern changes. Weeks without a finite pair have n 0.
+    """
+    rows = series.prepare_series(spark, base_dir)
+    gap = F.when(is_finite(series.TARGET) & is_finite("var1_t_minus_1"), F.col(series.TARGET) - F.col("var1_t_minus_1"))
+    return rows.groupBy("meter_id", F.to_date(F.date_trunc("week", "hour")).alias("week")).agg(
+        F.count(gap).cast("long").alias("n"), F.sqrt(F.avg(gap * gap)).alias("rmse"))
+
+
 def default_baselines(meters: DataFrame) -> DataFrame:
     b = reg.DEFAULT_BASELINE
     return meters.select("meter_id", F.lit(b["rmse"]).alias("rmse"), F.lit(b["r2"]).alias("r2"),

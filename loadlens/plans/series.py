@@ -59,14 +59,13 @@ def hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return ts.resample_mean(interpolated(spark, base_dir), KEYS, VARS)
 
 
-def hourly_grid(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dense hourly grid per meter: every hour from its first to its last reading."""
-    return ts.dense_hourly_grid(hourly(spark, base_dir), KEYS, VARS)
-
-
 def resample_mean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each meter's hourly means on a dense hourly grid; empty hours are NULL."""
-    return hourly_grid(spark, base_dir).select("meter_id", "hour", *VARS)
+    """Each meter's hourly means of its clean readings on a dense hourly grid; empty hours are NULL.
+
+    Missing readings are left out of the mean, not interpolated.
+    """
+    means = ts.resample_mean(clean_variables(spark, base_dir), KEYS, VARS)
+    return ts.dense_hourly_grid(means, KEYS, VARS).select("meter_id", "hour", *VARS)
 
 
 def drop_incomplete(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,6 +20,11 @@ METRIC_PATH = r"/([^/]+)/([^/]+)/metrics/([^/]+)$"
 ONE_VALUE_PATH = r"/([^/]+)/([^/]+)/(params|tags)/([^/]+)$"
 
 
+def _decoded(uri: Column) -> Column:
+    """A file's path as it was named: ``_metadata.file_path`` percent-encodes blanks and others."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def list_artifacts(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (all levels) with its path, size in bytes and modification time.
 
@@ -37,7 +42,7 @@ def ingest_metric_logs(spark: SparkSession, root: str) -> DataFrame:
     ``<experiment>/models/<model_id>/metrics/<key>`` insert the run id after the step.
     """
     lines = (spark.read.option("recursiveFileLookup", "true").text(root)
-             .select("value", F.col("_metadata.file_path").alias("_path"))
+             .select("value", _decoded(F.col("_metadata.file_path")).alias("_path"))
              .filter(F.col("_path").rlike(METRIC_PATH)))
     parent = F.regexp_extract("_path", METRIC_PATH, 1)
     owner = F.regexp_extract("_path", METRIC_PATH, 2)
@@ -98,17 +103,19 @@ FIELD_LINE = r"^([A-Za-z_][A-Za-z0-9_]*):[ ]?(.*)$"
 
 
 def _parse_value(raw: Column, dtype: T.DataType) -> Column:
-    """A descriptor value: empty is NULL, a double-quoted text is a JSON string, complex types are
-    JSON, anything else is cast from its text."""
-    quoted = raw.startswith('"')
-    text = F.when(quoted, F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>")[0]).otherwise(raw)
+    """A descriptor value: empty, ``null`` and ``~`` are NULL, a double-quoted text is a JSON string,
+    in single-quoted text a doubled quote is one quote, complex types are JSON, anything else is cast
+    from its text."""
+    text = (F.when(raw.startswith('"'), F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>")[0])
+            .when(raw.rlike("^'.*'$"), F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit("''"), F.lit("'")))
+            .otherwise(raw))
     if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
         parsed = F.from_json(text, dtype)
     elif isinstance(dtype, T.StringType):
         parsed = text
     else:
         parsed = text.try_cast(dtype)
-    return F.when(raw == "", F.lit(None).cast(dtype)).otherwise(parsed)
+    return F.when(raw.isin("", "null", "~"), F.lit(None).cast(dtype)).otherwise(parsed)
 
 
 def descriptor_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +124,7 @@ def descriptor_fields(spark: SparkSession, root: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "meta.yaml").load(root))
     prefix = _root_uri(root) + "/"
-    rel = F.when(F.col("path").startswith(prefix), F.substring("path", len(prefix) + 1, 1 << 20))
+    rel = F.when(F.col("path").startswith(prefix), F.substr("path", F.lit(len(prefix) + 1)))
     lines = files.select(rel.alias("path"), F.explode(F.split(F.decode("content", "UTF-8"), "\n")).alias("line"))
     lines = lines.filter(F.col("line").rlike(FIELD_LINE))
     return lines.select("path", F.regexp_extract("line", FIELD_LINE, 1).alias("field"),

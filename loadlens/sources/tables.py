@@ -60,6 +60,8 @@ MODEL_VERSIONS = _schema(("name", S), ("version", L), ("model_id", S), ("run_id"
                          ("status", S), ("source", S), ("storage_location", S), ("creation_timestamp", L),
                          ("last_updated_timestamp", L))
 
+VERSION_SNAPSHOTS = _schema(("name", S), ("version", L), ("snapshot_at", L), ("current_stage", S))
+
 SCHEMAS = {
     "readings": READINGS,
     "samples": SAMPLES,
@@ -73,6 +75,7 @@ SCHEMAS = {
     "run_inputs": RUN_INPUTS,
     "models": MODELS,
     "model_versions": MODEL_VERSIONS,
+    "version_snapshots": VERSION_SNAPSHOTS,
 }
 
 

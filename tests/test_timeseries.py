@@ -122,3 +122,21 @@ def test_hour_floor_is_zone_free(spark, minute):
         assert got == datetime(2026, 3, 1, 10, 0, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_hourly_means_leave_missing_readings_out(spark, tmp_path):
+    from datetime import datetime
+
+    from loadlens.plans import series
+    from loadlens.sources.tables import SCHEMAS
+
+    def reading(minute, power):
+        at = datetime(2026, 1, 1, minute // 60, minute % 60)
+        values = {"meter_id": "m", "dt": at, "received_at": at, "active_power": power}
+        return tuple(values.get(name, 1.0) for name in SCHEMAS["readings"].fieldNames())
+
+    rows = [reading(0, 1.0), reading(10, None), reading(20, None), reading(30, 4.0), reading(40, 7.0), reading(130, 5.0)]
+    spark.createDataFrame(rows, SCHEMAS["readings"]).write.parquet(str(tmp_path / "readings.parquet"))
+    means = {r["hour"].hour: r["var1"] for r in series.resample_mean(spark, str(tmp_path)).collect()}
+    assert means == {0: 4.0, 1: None, 2: 5.0}  # filling the gap would give 3.4
+    assert [r["hour"].hour for r in series.drop_incomplete(spark, str(tmp_path)).collect()] == [0, 2]

@@ -27,6 +27,7 @@ from loadlens.session import ship_package
 _PARAGRAPH = re.compile(r"[^\n]{60,200}?[.!?](?=\s)|[^\n]{1,200}")
 _CELL = np.dtype([("count", "<i4"), ("digest", "<u8"), ("check", "<u4")])
 _LEAST = 8
+BATCH_ROWS = 1000
 
 
 @dataclass
@@ -106,7 +107,7 @@ def fingerprint_text(text: str) -> str:
     """Fingerprint of one text; texts met again shortly after are not sketched anew."""
     key = xxhash.xxh3_128_digest(text.encode("utf-8", "surrogatepass"))
     if key not in _recent:
-        if len(_recent) >= 20_000:
+        if len(_recent) >= 4 * BATCH_ROWS:
             _recent.clear()
         _recent[key] = dump(sketch(text))
     return _recent[key]
@@ -169,8 +170,13 @@ def fingerprint_versions(rows: DataFrame, text: str, others: dict[str, str]) ->
     """Add ``fingerprint`` of ``text`` and compare it with other text columns of the same row.
 
     ``others`` maps a text column to a name x; each adds ``x_fingerprint`` and ``near_x`` (0 to 1).
-    Columns of these names are replaced.
+    Columns of these names are replaced. As each row holds several whole texts, the session hands
+    them to Python workers in batches of ``BATCH_ROWS`` rows at most from here on.
     """
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(rows.sparkSession.conf.get(batch_rows)) <= BATCH_ROWS:
+        rows.sparkSession.conf.set(batch_rows, str(BATCH_ROWS))
+
     @F.pandas_udf("double")
     def near(ones: pd.Series, twos: pd.Series) -> pd.Series:
         return pd.Series([likeness(one, two) for one, two in zip(ones, twos)], dtype=float)

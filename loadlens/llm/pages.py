@@ -25,6 +25,8 @@ from loadlens.session import ship_package
 LEAST_IMPORTANCE = 0.3
 #: ... over at least this many pages of the host.
 LEAST_PAGES = 10
+#: Parts into which the pages of each host are dealt, since one host can hold much of a crawl.
+_PARTS = 64
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
@@ -148,17 +150,19 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> Data
     ship_package(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     keyed = pages.select(F.when(host != "", host).alias("host"), F.col(html).alias("html"),
+                         F.pmod(F.xxhash64(url, html), F.lit(_PARTS)).alias("part"),
                          F.struct(*[name for name in pages.columns if name not in (html, "text")]).alias("row"))
     furniture = (style_tree(keyed.select("host", "html"))
                  .filter((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
-                 .groupBy("host").agg(F.collect_list("node").alias("nodes")))
+                 .groupBy("host").agg(F.collect_list("node").alias("nodes"))
+                 .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1)).cast("array<bigint>"))))
 
     @F.pandas_udf("string")
     def text(sources: pd.Series, nodes: pd.Series) -> pd.Series:
         return pd.Series([main_text(source or "", frozenset(() if low is None else low))
                           for source, low in zip(sources, nodes)], dtype=object)
 
-    return keyed.join(furniture, "host", "left").select("row.*", text("html", "nodes").alias("text"))
+    return keyed.join(furniture, ["host", "part"], "left").select("row.*", text("html", "nodes").alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,6 +70,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would read it from, and no slash at its end."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString().rstrip("/")
+
+
 def new_output_dir(spark: SparkSession, kind: str) -> str:
     """A fresh, never-reused folder under the store root for one job's output."""
     return os.path.join(store_dir(spark), kind, uuid.uuid4().hex)

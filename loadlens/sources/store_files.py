@@ -1,84 +1,74 @@
 """Bulk loaders for a file-based tracking store: metric logs, one-value files and descriptors.
 
-A store keeps one small file per logged item under ``<experiment>/<run>/...``. Listing and
-reading such a tree is a distributed file scan here: the owner and key come from each file's
-path (``_metadata.file_path`` or the binary-file ``path`` column), the values from its content,
-and everything after the scan is column expressions, so millions of files load as one job.
+A store keeps one small file per logged item under ``<experiment>/<run>/...`` or
+``<experiment>/models/<model>/...``. Tasks list and read the files; the owner and key come from each
+file's path below the store's root, the values from its content, by column expressions.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadlens.session import qualified_path
+from loadlens.sinks.store import write_snapshot
+from loadlens.sources.file_trees import list_files, read_contents, read_lines
 from loadlens.sources.tables import SCHEMAS
 
-METRIC_PATH = r"/([^/]+)/([^/]+)/metrics/([^/]+)$"
-ONE_VALUE_PATH = r"/([^/]+)/([^/]+)/(params|tags)/([^/]+)$"
+METRIC_PATH = r"^[^/]+/(models/)?([^/]+)/metrics/(.+)$"
+ONE_VALUE_PATH = r"^[^/]+/(models/)?([^/]+)/(params|tags)/(.+)$"
 
 
-def _decoded(uri: Column) -> Column:
-    """A file's path as it was named: ``_metadata.file_path`` percent-encodes blanks and others."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def _owner_type(pattern: str) -> Column:
+    return F.when(F.regexp_extract("name", pattern, 1) == "", F.lit("run")).otherwise(F.lit("model"))
 
 
 def list_artifacts(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (all levels) with its path, size in bytes and modification time.
 
-    Only file metadata is read: the binary-file source skips file content unless it is selected.
+    Empty files and names that start with ``_`` or ``.`` are listed like any other; no file is read.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified"))
+    path = F.concat(F.lit(qualified_path(spark, root) + "/"), "name")
+    return list_files(spark, root).select(path.alias("path"), "size_bytes", "modified")
 
 
 def ingest_metric_logs(spark: SparkSession, root: str) -> DataFrame:
-    """One row per metric line of every ``.../metrics/<key>`` file under ``root``.
+    """One row per metric line of every ``.../metrics/<key>`` file of the store at ``root``.
 
-    Run files sit at ``<experiment>/<run_id>/metrics/<key>`` with lines
-    'timestamp value step [dataset_name dataset_digest]'; model files at
-    ``<experiment>/models/<model_id>/metrics/<key>`` insert the run id after the step.
+    A line is 'timestamp value step', then the run's id if it is not the owner's, then a dataset's
+    name and digest if the value was measured on one: three to six fields.
     """
-    lines = (spark.read.option("recursiveFileLookup", "true").text(root)
-             .select("value", _decoded(F.col("_metadata.file_path")).alias("_path"))
-             .filter(F.col("_path").rlike(METRIC_PATH)))
-    parent = F.regexp_extract("_path", METRIC_PATH, 1)
-    owner = F.regexp_extract("_path", METRIC_PATH, 2)
-    key = F.regexp_extract("_path", METRIC_PATH, 3)
-    is_model = parent == "models"
-    parts = F.split(F.col("value"), " ")
-    n = F.size(parts)
-    field = (lambda i: F.get(parts, i))
-    shift = F.when(is_model, 1).otherwise(0)
-    has_dataset = n >= F.lit(5) + shift
+    files = list_files(spark, root).filter(F.col("name").rlike(METRIC_PATH))
+    lines = read_lines(files, root).filter("line != ''")
+    owner = F.regexp_extract("name", METRIC_PATH, 2)
+    parts = F.split(F.col("line"), " ")
+    count = F.size(parts)
+    names_run = count.isin(4, 6)
+    field = (lambda i: F.get(parts, F.lit(i)))
     return lines.select(
-        F.when(is_model, F.lit("model")).otherwise(F.lit("run")).alias("owner_type"),
-        owner.alias("owner_id"),
-        F.when(is_model, field(3)).otherwise(owner).alias("run_id"),
-        key.alias("key"),
+        _owner_type(METRIC_PATH).alias("owner_type"), owner.alias("owner_id"),
+        F.when(names_run, field(3)).otherwise(owner).alias("run_id"),
+        F.regexp_extract("name", METRIC_PATH, 3).alias("key"),
         field(1).try_cast("double").alias("value"),
         field(0).try_cast("long").alias("timestamp"),
         field(2).try_cast("long").alias("step"),
-        F.when(has_dataset, F.get(parts, F.lit(3) + shift)).alias("dataset_name"),
-        F.when(has_dataset, F.get(parts, F.lit(4) + shift)).alias("dataset_digest"))
+        F.when(count >= 5, F.get(parts, count - 2)).alias("dataset_name"),
+        F.when(count >= 5, F.get(parts, count - 1)).alias("dataset_digest"))
 
 
 def ingest_params_tags(spark: SparkSession, root: str) -> DataFrame:
-    """One row per one-value file ``<experiment>/<owner>/(params|tags)/<key>`` under ``root``.
+    """One row per file ``.../(params|tags)/<key>`` of a run or model in the store at ``root``.
 
-    Values are the files' bytes decoded as UTF-8, unchanged (blanks and line breaks kept).
+    Values are the files' bytes decoded as UTF-8, unchanged (blanks and line breaks kept, an empty
+    file is an empty value).
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .filter(F.col("path").rlike(ONE_VALUE_PATH)))
-    owner = F.regexp_extract("path", ONE_VALUE_PATH, 2)
-    kind = F.regexp_extract("path", ONE_VALUE_PATH, 3)
-    key = F.regexp_extract("path", ONE_VALUE_PATH, 4)
-    return files.select(
+    files = list_files(spark, root).filter(F.col("name").rlike(ONE_VALUE_PATH))
+    kind = F.regexp_extract("name", ONE_VALUE_PATH, 3)
+    return read_contents(files, root).select(
         F.when(kind == "params", F.lit("param")).otherwise(F.lit("tag")).alias("kind"),
-        F.when(owner.startswith("m-"), F.lit("model")).otherwise(F.lit("run")).alias("owner_type"),
-        owner.alias("owner_id"), key.alias("key"), F.decode(F.col("content"), "UTF-8").alias("value"))
+        _owner_type(ONE_VALUE_PATH).alias("owner_type"), F.regexp_extract("name", ONE_VALUE_PATH, 2).alias("owner_id"),
+        F.regexp_extract("name", ONE_VALUE_PATH, 4).alias("key"), F.decode(F.col("content"), "UTF-8").alias("value"))
 
 
 # Where each kind of descriptor lives, relative to the store root.
@@ -92,13 +82,6 @@ DESCRIPTOR_PATHS = {
 }
 
 
-def _root_uri(root: str) -> str:
-    """The prefix file paths under ``root`` carry in a file scan."""
-    if "://" in root or root.startswith("file:"):
-        return root.rstrip("/")
-    return "file:" + os.path.abspath(root).rstrip("/")
-
-
 FIELD_LINE = r"^([A-Za-z_][A-Za-z0-9_]*):[ ]?(.*)$"
 
 
@@ -119,29 +102,28 @@ def _parse_value(raw: Column, dtype: T.DataType) -> Column:
 
 
 def descriptor_fields(spark: SparkSession, root: str) -> DataFrame:
-    """(path relative to ``root``, field, raw value) for every 'field: value' line of every
-    meta.yaml under ``root``."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "meta.yaml").load(root))
-    prefix = _root_uri(root) + "/"
-    rel = F.when(F.col("path").startswith(prefix), F.substr("path", F.lit(len(prefix) + 1)))
-    lines = files.select(rel.alias("path"), F.explode(F.split(F.decode("content", "UTF-8"), "\n")).alias("line"))
+    """(path below ``root``, field, raw value) for every 'field: value' of every meta.yaml there.
+
+    A long text may go on over indented lines; they are joined by one blank.
+    """
+    files = list_files(spark, root).filter(F.col("name").endswith("/meta.yaml"))
+    text = F.regexp_replace(F.decode("content", "UTF-8"), r"\n +(?=\S)", " ")
+    lines = read_contents(files, root).select(F.col("name").alias("path"), F.explode(F.split(text, "\n")).alias("line"))
     lines = lines.filter(F.col("line").rlike(FIELD_LINE))
     return lines.select("path", F.regexp_extract("line", FIELD_LINE, 1).alias("field"),
                         F.regexp_extract("line", FIELD_LINE, 2).alias("raw"))
 
 
-def load_descriptors(spark: SparkSession, root: str, table: str) -> DataFrame:
+def load_descriptors(fields: DataFrame, table: str) -> DataFrame:
     """One row per descriptor of kind ``table``, with that table's declared columns and types."""
     schema = SCHEMAS[table]
-    fields = descriptor_fields(spark, root)
-    pattern = DESCRIPTOR_PATHS[table]
-    mine = fields.filter(F.col("path").rlike(pattern))
+    mine = fields.filter(F.col("path").rlike(DESCRIPTOR_PATHS[table]))
     wide = mine.groupBy("path").agg(*[F.max(F.when(F.col("field") == f.name, F.col("raw"))).alias(f.name)
                                       for f in schema.fields])
     return wide.select(*[_parse_value(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
 def ingest_run_metadata(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every descriptor kind under ``root`` loaded into its table."""
-    return {table: load_descriptors(spark, root, table) for table in DESCRIPTOR_PATHS}
+    """Every descriptor kind under ``root``, written as its own table; the tree is read once."""
+    fields = write_snapshot(spark, descriptor_fields(spark, root), "descriptor_fields")
+    return {table: write_snapshot(spark, load_descriptors(fields, table), table) for table in DESCRIPTOR_PATHS}

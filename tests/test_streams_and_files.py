@@ -7,8 +7,9 @@ import math
 import os
 from datetime import datetime, timedelta, timezone
 
+from loadlens.plans import evaluation
 from loadlens.sources import store_files
-from loadlens.sources.tables import READINGS, RUN_METRICS
+from loadlens.sources.tables import READINGS, RUN_METRICS, SCHEMAS
 from loadlens.streaming import feeds
 
 T0 = datetime(2026, 1, 1, 0, 0, 0)
@@ -80,8 +81,10 @@ def test_metric_logs_round_trip(spark, tmp_path):
     root = str(tmp_path)
     write(f"{root}/3/abc/metrics/accuracy", "1700 0.5 0\n1700 0.5 0\n1800 nan 1 train 1a2b3c4d\n")
     write(f"{root}/3/models/m-1/metrics/accuracy", "1900 inf 2 abc\n1950 -0.25 3 abc eval ffff0000\n")
+    write(f"{root}/3/abc/metrics/_val loss", "1700 0.25 0 other\n")
     got = sorted(tuple(r) for r in store_files.ingest_metric_logs(spark, root).collect())
-    assert len(got) == 5
+    assert len(got) == 6
+    assert ("run", "abc", "other", "_val loss", 0.25, 1700, 0, None, None) in got
     model_rows = [r for r in got if r[0] == "model"]
     assert {(r[1], r[2], r[4], r[7]) for r in model_rows} == {("m-1", "abc", float("inf"), None), ("m-1", "abc", -0.25, "eval")}
     assert any(math.isnan(r[4]) and r[7] == "train" and r[8] == "1a2b3c4d" for r in got)
@@ -89,11 +92,16 @@ def test_metric_logs_round_trip(spark, tmp_path):
 
 def test_one_value_files_keep_bytes(spark, tmp_path):
     root = str(tmp_path)
-    values = {"notes": "  padded\nsecond line ", "label": "Grüße, 東京", "max_depth": "None"}
+    values = {"notes": "  padded\nsecond line ", "label": "Grüße, 東京", "max_depth": "None", "empty": "",
+              "_hidden": "1", ".dotted": "2", "with blank+plus%20": "3"}
     for k, v in values.items():
         write(f"{root}/0/abc/params/{k}", v)
     write(f"{root}/0/abc/tags/sys.user", "someone")
-    got = {(r["kind"], r["key"]): r["value"] for r in store_files.ingest_params_tags(spark, root).collect()}
+    write(f"{root}/0/models/abc/tags/stage", "draft")
+    rows = store_files.ingest_params_tags(spark, root).collect()
+    assert [r["owner_id"] for r in rows if r["owner_type"] == "model"] == ["abc"]
+    assert len(rows) == len(values) + 2
+    got = {(r["kind"], r["key"]): r["value"] for r in rows}
     assert got[("tag", "sys.user")] == "someone"
     for k, v in values.items():
         assert got[("param", k)] == v
@@ -120,14 +128,29 @@ def test_descriptors_load_into_tables(spark, tmp_path):
     assert ds["columns"][0]["name"] == "a" and ds["columns"][0]["required"] is True
 
 
-def test_artifact_listing_reads_metadata_only(spark, tmp_path):
-    write(str(tmp_path / "a" / "b" / "f.txt"), "hello")
-    write(str(tmp_path / "c.bin"), "")
-    got = store_files.list_artifacts(spark, str(tmp_path))
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "content" not in plan.split("ReadSchema")[-1].split("\n")[0]
-    sizes = {os.path.basename(r["path"]): r["size_bytes"] for r in got.collect()}
-    assert sizes["f.txt"] == 5
+def test_artifact_listing_is_complete(spark, tmp_path):
+    files = {"c.bin": "", "_x": "1", ".x": "12", "a/b/f.txt": "hello", "a/_b/c/d/e/val loss": "123"}
+    for name, text in files.items():
+        write(str(tmp_path / name), text)
+    (tmp_path / "empty folder").mkdir()
+    got = {r["path"]: r["size_bytes"] for r in store_files.list_artifacts(spark, str(tmp_path)).collect()}
+    assert got == {f"file:{tmp_path}/{name}": len(text) for name, text in files.items()}
+
+
+def test_report_covers_runs_without_an_address(spark, tmp_path):
+    # Made-up tables: two runs share an address, a third is not in the runs table.
+    tables = {"samples": [{"sample_id": 1, "label": 0}, {"sample_id": 2, "label": 1}],
+              "runs": [{"run_id": run, "artifact_uri": "s3://store/a"} for run in ("r1", "r2")],
+              "class_predictions": [{"run_id": run, "sample_id": k, "predicted": 0}
+                                    for run in ("r1", "r2", "r3") for k in (1, 2)]}
+    for name, rows in tables.items():
+        full = [tuple(row.get(field) for field in SCHEMAS[name].fieldNames()) for row in rows]
+        schema = type(SCHEMAS[name])([type(f)(f.name, f.dataType, True) for f in SCHEMAS[name]])
+        spark.createDataFrame(full, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = evaluation.write_report(spark, str(tmp_path), artifact_root=f"file:{tmp_path}/out").collect()
+    assert len(got) == 12
+    assert {(r["run_id"], r["path"]) for r in got} == {
+        ("r1", "s3://store/a/confusion_matrix"), ("r2", "s3://store/a/confusion_matrix"), ("r3", None)}
 
 
 def test_compaction_keeps_reads_equal(spark, tmp_path):

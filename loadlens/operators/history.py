@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadlens.functions.columns import epoch_millis_to_ts, format_run_name, parse_run_version
+from loadlens.functions.columns import epoch_millis_to_ts, format_run_name, is_finite, parse_run_version
 
 RUN_NAME_TAG = "sys.runName"
 USER_TAG = "sys.user"
@@ -316,3 +316,21 @@ def version_stage_changes(snapshots: DataFrame) -> DataFrame:
     order = Window.partitionBy("name").orderBy("snapshot_at", "version")
     return seen.select("name", F.row_number().over(order).cast("long").alias("change_no"), "version", "from_stage",
                        F.col("current_stage").alias("to_stage"), F.col("snapshot_at").alias("changed_at"))
+
+
+def promote_best_versions(versions: DataFrame, latest: DataFrame) -> DataFrame:
+    """``versions`` with each one's current accuracy and its stage after promotion (``new_stage``).
+
+    Per name, the most accurate ready version that is not archived goes to Production (ties to the
+    higher version) and the others in Production are archived. Names without such a version keep
+    their stages. One aggregate finds the winners, so a name with many versions is no hot group.
+    """
+    finite = (latest.filter((F.col("owner_type") == "model") & (F.col("key") == "accuracy") & is_finite("value"))
+              .select(F.col("owner_id").alias("model_id"), F.col("value").alias("accuracy")))
+    scored = versions.join(finite, on="model_id", how="left")
+    ready = (F.col("status") == "READY") & (F.col("current_stage") != "Archived") & F.col("accuracy").isNotNull()
+    winners = scored.filter(ready).groupBy("name").agg(F.max(F.struct("accuracy", "version"))["version"].alias("_winner"))
+    stage = (F.when(F.col("version") == F.col("_winner"), F.lit("Production"))
+             .when(F.col("_winner").isNotNull() & (F.col("current_stage") == "Production"), F.lit("Archived"))
+             .otherwise(F.col("current_stage")))
+    return scored.join(winners, on="name", how="left").withColumn("new_stage", stage).drop("_winner")

@@ -173,6 +173,19 @@ def model_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.version_stage_changes(_t(spark, base_dir, "version_snapshots"))
 
 
+def promote_best_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every model version with its stage before and after each name's best one goes to Production.
+
+    The versions with their new stages are written as a snapshot in the form of the input table.
+    """
+    versions = _t(spark, base_dir, "model_versions")
+    promoted = write_snapshot(spark, hist.promote_best_versions(
+        versions, hist.latest_metrics(_t(spark, base_dir, "run_metrics"))), "promotions")
+    write_snapshot(spark, promoted.withColumn("current_stage", F.col("new_stage")).select(*versions.columns),
+                   "model_versions")
+    return promoted.select("name", "version", "accuracy", F.col("current_stage").alias("old_stage"), "new_stage")
+
+
 METER_TAG = "meter_id"
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.columns import epoch_millis_to_ts, format_run_name, is_finite, parse_run_version
+from loadlens.operators.running import running_sum
 
 RUN_NAME_TAG = "sys.runName"
 USER_TAG = "sys.user"
@@ -174,9 +175,9 @@ def assign_model_versions(models: DataFrame, versions: DataFrame, now_ms: int |
     pending = (models.drop("name").join(versions.select("model_id"), on="model_id", how="left_anti")
                .join(run_names, on="source_run_id", how="inner"))
     top = versions.groupBy("name").agg(F.max("version").alias("_top"))
-    w = Window.partitionBy("name").orderBy("creation_timestamp", "model_id")
-    numbered = (pending.join(top, on="name", how="left")
-                .withColumn("version", (F.coalesce("_top", F.lit(0)) + F.row_number().over(w)).cast("long")))
+    placed = running_sum(pending.withColumn("_one", F.lit(1)), ["name"], ["creation_timestamp", "model_id"], "_one", "_place")
+    numbered = (placed.join(top, on="name", how="left")
+                .withColumn("version", (F.coalesce("_top", F.lit(0)) + F.col("_place")).cast("long")))
     requests = numbered.select("model_id", "name", "version")
     stamp = F.lit(now_ms).cast("long") if now_ms is not None else F.col("creation_timestamp")
     rows = numbered.select(

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from loadlens.operators import classification as cls
 from loadlens.operators import forest as rf
 from loadlens.operators import history as hist
+from loadlens.operators.demand import normal_name
+from loadlens.operators.drift import feature_drift
 from loadlens.operators.splits import exact_random_split, multiset_digest
 from loadlens.plans.history import CLASSIFIER_BASE
 from loadlens.sinks.tracking import TrackingStore
@@ -228,3 +230,12 @@ def save_models(spark: SparkSession, base_dir: str, store: TrackingStore | None
     for row in saved.select("artifact_location").collect():
         rf.load_model(row["artifact_location"])
     return store.added("models")
+
+
+def scoring_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source collection and measurement: how far unlabelled specimens differ from all labelled ones.
+
+    Spellings of a collection that differ in case or outer blanks are one collection.
+    """
+    s = read_table(spark, base_dir, "samples").withColumn("collection", normal_name("collection", missing=""))
+    return feature_drift(s.filter("label is not null"), s.filter("label is null"), "collection", rf.FEATURES)

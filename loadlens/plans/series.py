@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.operators import timeseries as ts
+from loadlens.operators.demand import site_demand
 from loadlens.sources.tables import read_table
 
 KEYS = ["meter_id"]
@@ -168,3 +169,12 @@ def meter_load_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n_hours"),
         F.avg("var1").alias("mean_kw"),
         F.max("var1").alias("max_kw"))
+
+
+def site_demand_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per site, time zone and local day: metered energy and the highest load its meters reached together.
+
+    Hours without a finite mean are left out.
+    """
+    means = ts.resample_mean(clean_variables(spark, base_dir), KEYS, VARS)
+    return site_demand(means, read_table(spark, base_dir, "meters"))

@@ -62,6 +62,8 @@ MODEL_VERSIONS = _schema(("name", S), ("version", L), ("model_id", S), ("run_id"
 
 VERSION_SNAPSHOTS = _schema(("name", S), ("version", L), ("snapshot_at", L), ("current_stage", S))
 
+METERS = _schema(("meter_id", S), ("site", S), ("tariff", S), ("timezone", S))
+
 SCHEMAS = {
     "readings": READINGS,
     "samples": SAMPLES,
@@ -76,6 +78,7 @@ SCHEMAS = {
     "models": MODELS,
     "model_versions": MODEL_VERSIONS,
     "version_snapshots": VERSION_SNAPSHOTS,
+    "meters": METERS,
 }
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +21,18 @@ from loadlens.operators import forest as rf
 from loadlens.operators import history as hist
 from loadlens.operators.demand import normal_name
 from loadlens.operators.drift import feature_drift
-from loadlens.operators.splits import exact_random_split, multiset_digest
+from loadlens.operators.splits import exact_folds, exact_random_split, multiset_digest
 from loadlens.plans.history import CLASSIFIER_BASE
+from loadlens.sinks.store import write_snapshot
 from loadlens.sinks.tracking import TrackingStore
 from loadlens.sources.tables import SCHEMAS, read_table
 
 EXPERIMENT_NAME = "Random Forest Classifier"
 NUM_TREES = 80
 SEED = 42
+#: Forest sizes to choose from, and the folds of the cross-validation that chooses.
+TREE_COUNTS = (80, 100)
+FOLDS = 5
 MODEL_NAME = "model"
 
 
@@ -239,3 +245,44 @@ def scoring_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     s = read_table(spark, base_dir, "samples").withColumn("collection", normal_name("collection", missing=""))
     return feature_drift(s.filter("label is not null"), s.filter("label is null"), "collection", rf.FEATURES)
+
+
+def tune_classifier(spark: SparkSession, base_dir: str, tree_counts: tuple[int, ...] = TREE_COUNTS, folds: int = FOLDS,
+                    store: TrackingStore | None = None, now_ms: int | None = None) -> DataFrame:
+    """Cross-validated scores of each forest size; the most accurate (ties: the smaller) is ``selected``.
+
+    Every labelled specimen is predicted once per size, by a forest that has not seen its fold. Each
+    size is recorded as a run with its scores; the selected one is refit on all specimens and saved
+    under its run as 'model'. The forests of one size are fit at the same time.
+    """
+    store = store or TrackingStore(spark, base_dir=base_dir)
+    stamp = now_ms if now_ms is not None else int(time.time() * 1000)
+    rows = write_snapshot(spark, exact_folds(labelled_samples(spark, base_dir), "sample_id", folds, SEED), "folds")
+
+    def predicted(trees: int, fold: int) -> DataFrame:
+        model = rf.fit_forest(rows.filter(F.col("fold") != fold), trees, SEED)
+        return rf.predict(model, rows.filter(F.col("fold") == fold), ["label"]).select(
+            F.lit(trees).alias("n_estimators"), F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
+
+    with ThreadPool(folds) as pool:
+        parts = pool.starmap(predicted, [(trees, fold) for trees in tree_counts for fold in range(folds)])
+    cells = cls.confusion_counts(reduce(DataFrame.union, parts), ["n_estimators"])
+    scores = cls.weighted_scores(cells, ["n_estimators"]).orderBy(F.desc("accuracy"), "n_estimators").collect()
+
+    runs = {s["n_estimators"]: uuid.uuid4().hex for s in scores}
+    ended = int(time.time() * 1000)
+    store.append("runs", spark.createDataFrame(
+        [(run, "0", f"{CLASSIFIER_BASE} with {trees} trees", None, "loadlens", 3, 4, "active",
+          store.artifact_dir("0", run), stamp, ended) for trees, run in runs.items()], SCHEMAS["runs"]))
+    store.append("run_params", spark.createDataFrame(
+        [("run", run, "n_estimators", str(trees)) for trees, run in runs.items()], SCHEMAS["run_params"]))
+    named = {"accuracy": "accuracy", "precision": "precision", "recall": "recall", "f1_score": "f1"}
+    store.append("run_metrics", spark.createDataFrame(
+        [("run", runs[s["n_estimators"]], runs[s["n_estimators"]], key, float(s[column]), stamp, 0, None, None)
+         for s in scores for key, column in named.items()], SCHEMAS["run_metrics"]))
+    if scores:
+        best = scores[0]["n_estimators"]
+        save_run_model(spark, store, rf.fit_forest(rows, best, SEED), "0", runs[best], MODEL_NAME, stamp)
+    return spark.createDataFrame(
+        [(s["n_estimators"], s["n"], *[float(s[column]) for column in named.values()], s is scores[0]) for s in scores],
+        "n_estimators int, n bigint, accuracy double, precision double, recall double, f1_score double, selected boolean")

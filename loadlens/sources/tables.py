@@ -52,6 +52,8 @@ RUN_DATASETS = _schema(("dataset_id", S), ("name", S), ("digest", S), ("num_rows
 
 RUN_INPUTS = _schema(("run_id", S), ("dataset_id", S), ("context", S))
 
+RUN_OUTPUTS = _schema(("run_id", S), ("model_id", S), ("step", L))
+
 MODELS = _schema(("model_id", S), ("experiment_id", S), ("source_run_id", S), ("name", S), ("status", I),
                  ("artifact_location", S), ("size_bytes", L), ("signature", S), ("creation_timestamp", L),
                  ("last_updated_timestamp", L))
@@ -60,6 +62,8 @@ MODEL_VERSIONS = _schema(("name", S), ("version", L), ("model_id", S), ("run_id"
                          ("status", S), ("source", S), ("storage_location", S), ("creation_timestamp", L),
                          ("last_updated_timestamp", L))
 
+REGISTERED_MODELS = _schema(("name", S), ("description", S), ("creation_timestamp", L), ("last_updated_timestamp", L))
+
 VERSION_SNAPSHOTS = _schema(("name", S), ("version", L), ("snapshot_at", L), ("current_stage", S))
 
 METERS = _schema(("meter_id", S), ("site", S), ("tariff", S), ("timezone", S))
@@ -75,7 +79,9 @@ SCHEMAS = {
     "run_tags": RUN_TAGS,
     "run_datasets": RUN_DATASETS,
     "run_inputs": RUN_INPUTS,
+    "run_outputs": RUN_OUTPUTS,
     "models": MODELS,
+    "registered_models": REGISTERED_MODELS,
     "model_versions": MODEL_VERSIONS,
     "version_snapshots": VERSION_SNAPSHOTS,
     "meters": METERS,
@@ -105,6 +111,8 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, partit
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column:
+        if lower_bound is None or upper_bound is None:
+            raise ValueError("a partition column needs a lower and an upper bound")
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
                   .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions or 1)))
     df = reader.load()

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from loadlens.operators import forecaster as fc
 from loadlens.operators import forest as rf
-from loadlens.operators.splits import exact_random_split, multiset_digest
+from loadlens.operators.splits import exact_folds, exact_random_split, multiset_digest
+from loadlens.plans import classifier
+from loadlens.sinks.tracking import TrackingStore
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 9, 10, 11, 333])
@@ -122,3 +124,25 @@ def test_saved_classifier_can_be_loaded_and_scored(spark, sf001):
     assert scored.filter((F.col("prediction") < 0) | (F.col("prediction") > 2)).count() == 0
     with pytest.raises(classifier.UnknownModelError):
         classifier.score_saved_model(spark, sf001, "models:/m-unknown", store)
+
+
+def test_tuning_predicts_every_specimen_once_and_saves_the_better_forest(spark, sf001):
+    store = TrackingStore(spark, base_dir=sf001)
+    rows = classifier.tune_classifier(spark, sf001, tree_counts=(3, 5), folds=3, store=store).collect()
+    n = classifier.labelled_samples(spark, sf001).count()
+    assert sorted(r["n_estimators"] for r in rows) == [3, 5] and {r["n"] for r in rows} == {n}
+    assert all(abs(r["recall"] - r["accuracy"]) < 1e-12 and r["accuracy"] > 0.7 for r in rows)
+    best = min(rows, key=lambda r: (-r["accuracy"], r["n_estimators"]))
+    assert [r["n_estimators"] for r in rows if r["selected"]] == [best["n_estimators"]]
+    model = rf.load_model(store.added("models").first()["artifact_location"])
+    assert model.stages[-1].getNumTrees == best["n_estimators"]
+    assert store.added("runs").count() == 2 and store.added("run_metrics").count() == 8
+
+
+def test_folds_are_even_and_do_not_depend_on_row_order(spark):
+    ids = spark.range(103).withColumnRenamed("id", "sample_id")
+    folds = exact_folds(ids, "sample_id", 5)
+    sizes = [r["count"] for r in folds.groupBy("fold").count().collect()]
+    assert sorted(sizes) == [20, 20, 21, 21, 21]
+    again = exact_folds(ids.repartition(7).orderBy("sample_id", ascending=False), "sample_id", 5)
+    assert folds.exceptAll(again).isEmpty()

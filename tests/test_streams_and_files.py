@@ -185,3 +185,31 @@ def test_write_runs_records_params_and_tags(spark, tmp_path):
     assert out["r2"]["n_params"] == 0 and out["r2"]["parent_run_id"] == "r1" and out["r2"]["end_time"] is None
     params = {(r["owner_id"], r["key"]): r["value"] for r in store.added("run_params").collect()}
     assert params == {("r1", "n_estimators"): "80", ("r1", "notes"): " x "}
+
+
+def test_descriptors_in_the_format_of_real_stores(spark, tmp_path):
+    # Made up for the test, written as trackers write them: plain, quoted and folded text, nested tags.
+    root = str(tmp_path)
+    write(f"{root}/7/meta.yaml", "artifact_location: null\ncreation_time: 5\nexperiment_id: '7'\n"
+                                 "last_update_time: 6\nlifecycle_stage: active\nname: 'it''s: a long name that goes\n"
+                                 "  on, and has\n\n  two lines'\n")
+    write(f"{root}/7/abc/meta.yaml", "artifact_uri: C:\\a b\nend_time: null\nexperiment_id: '7'\nlifecycle_stage: active\n"
+                                     "run_id: abc\nrun_name: \"tab\\t \\xE9 \\\\x41 folded\\\n  \\ here\"\nstart_time: 10\n"
+                                     "status: 3\ntags: []\nuser_id: 'null'\n")
+    write(f"{root}/7/abc/inputs/5f/meta.yaml", "destination_id: d1\nsource_id: d1\ntags:\n  data.context: train\n")
+    write(f"{root}/7/abc/outputs/m-1/meta.yaml", "destination_id: m-1\nstep: 4\ntags: {}\n")
+    write(f"{root}/7/datasets/d1/meta.yaml", "digest: 5b5560cc\nname: dataset\nprofile: '{\"num_rows\": 3, \"num_elements\": 6}'\n"
+                                             "schema: '{\"colspec\": [{\"type\": \"double\", \"name\": \"a (cm)\", \"required\":\n"
+                                             "  true}]}'\nsource: '{}'\nsource_type: code\n")
+    write(f"{root}/models/Clas sifier/meta.yaml", "aliases: {}\ncreation_timestamp: 8\ndescription: null\nname: Clas sifier\n")
+    write(f"{root}/models/Clas sifier/version-2/meta.yaml", "creation_timestamp: 9\ncurrent_stage: None\nname: Clas sifier\nversion: 2\n")
+    tables = store_files.ingest_run_metadata(spark, root)
+    run = tables["runs"].first()
+    assert (run["run_name"], run["user_id"], run["artifact_uri"]) == ("tab\t é \\x41 folded here", "null", "C:\\a b")
+    assert tables["experiments"].first()["name"] == "it's: a long name that goes on, and has\ntwo lines"
+    data = tables["run_datasets"].first()
+    assert (data["num_rows"], data["columns"][0]["name"], data["columns"][0]["required"]) == (3, "a (cm)", True)
+    assert tables["run_outputs"].first()["step"] == 4
+    assert {tuple(r) for r in store_files.import_store(spark, root).drop("label").collect()} == {
+        ("experiment", "7", None, 5), ("run", "abc", "7", 10), ("input", "d1", "abc", None), ("output", "m-1", "abc", None),
+        ("dataset", "d1", None, None), ("registered_model", "Clas sifier", None, 8), ("version", "2", "Clas sifier", 9)}

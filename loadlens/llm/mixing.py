@@ -65,16 +65,18 @@ def _position(demanded: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id",
-                schedules: tuple = SCHEDULES, max_repeats: int = MAX_REPEATS) -> DataFrame:
+                schedules: tuple = SCHEDULES, max_repeats: int = MAX_REPEATS, row_key: str | None = None) -> DataFrame:
     """Plan the mix: one row per document, sorted by the position at which training first meets it.
 
     Returns doc_id, size (words), source_size, target (of its source), taken (words the mix takes,
     repeats counted) and copies, an array of (position, words), empty if the document is not used.
     The last document of a source is read only as far as its target goes. Null and empty texts have
-    size 0 and are not taken. Equal rows are separate documents. The same input gives the same plan.
+    size 0 and are not taken. Equal rows are separate documents; a column that tells them apart can be
+    passed on as ``row_key``. The same input gives the same plan.
     """
+    passed = [] if row_key is None else [F.col(row_key).alias("row_key")]
     sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"),
-                        word_count(text).alias("size"))
+                        word_count(text).alias("size"), *passed)
     sized = write_snapshot(docs.sparkSession, sized, "word_counts")
     keyed = (sized.withColumn("place", F.xxhash64("doc_id"))
              .withColumn("range", F.shiftrightunsigned("place", 64 - _RANGE_BITS))
@@ -98,7 +100,8 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), copy), lambda c: c["words"] > 0)
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
     return (placed.withColumn("copies", copies)
-            .select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+            .select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies",
+                    *["row_key"] * len(passed))
             .orderBy(F.get("copies", F.lit(0))["position"].asc_nulls_last(), "doc_id"))
 
 
@@ -111,12 +114,18 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents in training order, each as often as the mix takes it; all columns stay.
 
-    The one document per source that the target cuts short keeps its first words. Needs unique ids.
+    The one document per source that the target cuts short keeps its first words. Repeated rows and rows
+    without an id are documents like any other: rows are numbered once, in a written table, for the join.
     """
-    plan = mix_sources(docs).select("doc_id", "size", F.explode("copies").alias("copy"))
+    number = "row_number"
+    while number in docs.columns:
+        number += "_"
+    numbered = write_snapshot(spark, docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    plan = (mix_sources(numbered, row_key=number)
+            .select(F.col("row_key").alias(number), F.col("size").alias("_size"), F.explode("copies").alias("_copy")))
     start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"{_WORDS}[\\x20\\x09-\\x0D]*"), F.lit(0)),
-                                 F.lit(1), F.col("copy.words").cast("int")), "")
-    text = F.when(F.col("copy.words") < F.col("size"), F.rtrim(start)).otherwise(F.col("text"))
+                                 F.lit(1), F.col("_copy.words").cast("int")), "")
+    text = F.when(F.col("_copy.words") < F.col("_size"), F.rtrim(start)).otherwise(F.col("text"))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return (docs.join(plan, "doc_id").withColumn("text", text).withColumn("n_chars", length)
-            .orderBy("copy.position", "doc_id").select(*docs.columns))
+    return (numbered.join(plan, number).withColumn("text", text).withColumn("n_chars", length)
+            .orderBy("_copy.position", "doc_id").select(*docs.columns))

@@ -185,7 +185,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the least id; all columns stay.
 
-    Rows without an id stay too.
+    Rows without an id stay too; rows that share an id count as one document.
     """
     dropped = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti")

@@ -47,6 +47,19 @@ def test_each_source_reaches_its_target(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_keep_repeated_rows_apart(spark):
+    rows = [(1, "a b c", "x", 5, 9)] * 4 + [(1, "other text", "x", 10, 9), (None, "no id here", "y", 10, 9), (2, None, "y", 0, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int, size int")
+    mixed = mixing.mixed_documents(spark, docs, "")
+    assert mixed.schema == docs.schema
+    found = [(r["source"], len(r["text"].split()), len(r["text"]) == r["n_chars"]) for r in mixed.collect()]
+    want = _targets({"x": 14, "y": 3}, (1, 2))
+    assert all(fits for _, _, fits in found)
+    for source, target in want.items():
+        assert sum(words for name, words, _ in found if name == source) == round(target)
+    assert mixing.mixed_documents(spark, docs.limit(0), "").count() == 0
+
+
 def test_position_inverts_the_integrated_schedule(spark):
     row = spark.createDataFrame([(2.5, 3.5, x / 10) for x in range(11)], "starts_at double, ends_at double, x double")
     for r in row.withColumn("t", mixing._position(F.col("x"))).collect():

@@ -1,11 +1,12 @@
 """Main text of web pages with a site style tree.
 
-The pages of a host are merged into one tree: a node is a container element with its class and id,
-under its parents. What a node says on each page is reduced to a digest. A node whose digests hardly
-vary over many pages has low entropy, so it is furniture of the site: menus, notices, link lists.
-Elements whose presentation already says that they are no content (navigation, forms, adverts,
-comments and so on) have no importance from the start, and an article element always has full
-importance. Branches of low importance are removed from each page; the rest is its text.
+The pages of a host are merged into one tree: a node is a container element, or a paragraph with a
+class, with its class and id, under its parents. What a node says on each page is reduced to a digest.
+A node whose digests hardly vary over many different pages has low entropy, so it is furniture of the
+site: menus, notices, link lists. Elements whose presentation already says that they are no content
+(navigation, forms, adverts, comments and so on) have no importance from the start. An article element
+always has full importance, but the branches inside it are judged like all others. Branches of low
+importance are removed from each page; the rest is its text.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ _FURNITURE_NAMES = frozenset(
     "sponsor sponsored subscribe toolbar widget".split())
 _FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 _NAMES = re.compile(r"[^a-z]+")
+#: Node of the outermost article element. It has no parents, so that nothing around it counts against it.
+_ARTICLE = "article"
 
 
 class _Page(HTMLParser):
@@ -68,9 +71,10 @@ class _Page(HTMLParser):
         _, furniture, article, path = self.open[-1]
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}".lower()
-        if tag in _CONTAINERS:
+        if not article and (tag in ("article", "main") or given.get("role") in ("article", "main")):
+            article, path = True, (_ARTICLE,)
+        elif tag in _CONTAINERS or tag == "p" and given.get("class"):
             path = (*path, f"{path[-1] if path else ''}>{tag}.{'.'.join(filter(None, _NAMES.split(names)))}")
-        article = article or tag in ("article", "main") or given.get("role") in ("article", "main")
         furniture = (furniture or tag in _FURNITURE or tag == "header" and not article
                      or tag not in ("html", "body", "article", "main")
                      and (not _FURNITURE_NAMES.isdisjoint(_NAMES.split(names))
@@ -106,34 +110,43 @@ def page_blocks(html: str) -> list[tuple[bool, bool, tuple[str, ...], str]]:
 def main_text(html: str, unimportant: frozenset[str] = frozenset()) -> str:
     """The page's text without furniture and without the given nodes of the style tree.
 
-    If the page marks its article, only that counts.
+    If the page marks its article, only that counts; an article of nothing but such nodes stays whole.
     """
     content = [block for block in page_blocks(html) if not block[0]]
     articles = [block for block in content if block[1]]
-    kept = articles or [block for block in content if unimportant.isdisjoint(block[2])]
-    return " ".join(block[3] for block in kept)
+    kept = [block for block in articles or content if unimportant.isdisjoint(block[2])]
+    return " ".join(block[3] for block in kept or articles)
+
+
+def _digest(texts: list[str]) -> int:
+    return xxhash.xxh64_intdigest("\n".join(texts).encode("utf-8", "surrogatepass")) >> 1
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """(host, node, pages, importance) for the nodes outside articles; ``pages`` has host and html.
+    """(host, node, pages, importance) for the nodes outside and inside articles; ``pages`` has host and html.
 
     Importance is the entropy of the node's contents over the host's pages as a share of its maximum.
+    Pages that say the same count once, and so do pages with the same article for the nodes inside it:
+    a text is no furniture because its page was met many times.
     """
     def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, html in zip(batch["host"], batch["html"]):
                 said: dict[str, list[str]] = {}
-                for furniture, article, path, text in page_blocks(html):
-                    if not (furniture or article):
-                        for node in path:
+                content = [block for block in page_blocks(html) if not block[0]]
+                for _, _, path, text in content:
+                    for node in path:
+                        if node != _ARTICLE:
                             said.setdefault(node, []).append(text)
-                rows += [(host, node, xxhash.xxh64_intdigest("\n".join(texts).encode("utf-8", "surrogatepass")) >> 1)
-                         for node, texts in said.items()]
-            yield pd.DataFrame(rows, columns=["host", "node", "content"])
+                if said:
+                    whole, inside = _digest([b[3] for b in content]), _digest([b[3] for b in content if b[1]])
+                    rows += [(host, node, inside if node.startswith(_ARTICLE) else whole, _digest(texts))
+                             for node, texts in said.items()]
+            yield pd.DataFrame(rows, columns=["host", "node", "page", "content"])
 
     counted = (pages.filter("host is not null and html is not null")
-               .mapInPandas(nodes, "host string, node string, content long")
+               .mapInPandas(nodes, "host string, node string, page long, content long").distinct()
                .groupBy("host", "node", "content").agg(F.count("*").alias("n")))
     return (counted.groupBy("host", "node")
             .agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeated"))

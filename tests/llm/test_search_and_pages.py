@@ -67,3 +67,16 @@ def test_site_wide_branches_are_removed(spark):
     assert all(out[k] == f"Story number {k} of the day" for k in range(12))
     assert out[50] == "Our shop since 1900 Story number 50 of the day" and out[51].startswith("Our shop") and out[52] == ""
     assert pages.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_boxes_repeated_inside_articles_are_removed(spark):
+    # Pages made up for this test.
+    page = ("<body><div class='x'>Our shop</div><article><h1>Story {k}</h1><div class='body'><p>Day {k}.</p></div>"
+            "<div class='hint'>Get our letter</div><p class='fine'>All prices in euros</p><p>End {k}.</p></article></body>")
+    copied = "<body><p>Seen {k} times</p><main><div class='body'>The only story</div><div class='more'>goes on</div></main></body>"
+    rows = [(k, f"http://a.example/{k}", page.format(k=k)) for k in range(12)]
+    rows += [(100 + k, f"http://b.example/{k}", copied.format(k=k)) for k in range(12)]
+    out = {r["page_id"]: r["text"] for r in pages.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(out[k] == f"Story {k} Day {k}. End {k}." for k in range(12))
+    assert all(out[100 + k] == "The only story goes on" for k in range(12))

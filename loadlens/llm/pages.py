@@ -7,6 +7,12 @@ site: menus, notices, link lists. Elements whose presentation already says that
 (navigation, forms, adverts, comments and so on) have no importance from the start. An article element
 always has full importance, but the branches inside it are judged like all others. Branches of low
 importance are removed from each page; the rest is its text.
+
+Inside an article, names say less, as authors and site generators take them from the text. There, a
+furniture name in a class is a hint that holds until the tree has seen the element on enough pages, and
+headings and elements within a line are not judged by name. Adverts, comments and related links differ from
+page to page as articles do, so the tree cannot tell them: their class decides, or an id that is just such a
+name, unless the element opens with a heading, where the id may come from.
 """
 
 from __future__ import annotations
@@ -41,10 +47,17 @@ _FURNITURE_NAMES = frozenset(
     "cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager "
     "pagination popup promo promoted related replies reply respond search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe toolbar widget".split())
+#: Furniture that says something else on each page.
+_VARYING_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments disqus promoted related replies reply respond "
+    "sponsor sponsored".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 _FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 _NAMES = re.compile(r"[^a-z]+")
 #: Node of the outermost article element. It has no parents, so that nothing around it counts against it.
 _ARTICLE = "article"
+#: Ends the name of a node inside an article that its class hints to be furniture.
+_HINT = "?"
 
 
 class _Page(HTMLParser):
@@ -56,6 +69,8 @@ class _Page(HTMLParser):
         self.open: list[tuple[str, bool, bool, tuple[str, ...]]] = [("", False, False, ())]
         self.blocks: list[tuple[bool, bool, tuple[str, ...], list[str]]] = []
         self.new_block = True
+        # The open element that only its id calls furniture, until its first text
+        self.by_id: tuple[str, bool, bool, tuple[str, ...]] | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -68,18 +83,32 @@ class _Page(HTMLParser):
                     break
         if tag in _VOID:
             return
+        if tag in _HEADINGS and self.open[-1] is self.by_id:  # the id comes from the heading
+            self.open[-1] = (self.by_id[0], False, *self.by_id[2:])
         _, furniture, article, path = self.open[-1]
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}".lower()
-        if not article and (tag in ("article", "main") or given.get("role") in ("article", "main")):
+        marked = not article and (tag in ("article", "main") or given.get("role") in ("article", "main"))
+        named = hinted = by_id = False
+        if not marked and tag not in ("html", "body", "article", "main"):
+            if not article:
+                named = not _FURNITURE_NAMES.isdisjoint(_NAMES.split(names))
+            elif tag not in _HEADINGS and tag not in _INLINE:
+                words = _NAMES.split((given.get("class") or "").lower())
+                named = not _VARYING_NAMES.isdisjoint(words)
+                hinted = not (named or _FURNITURE_NAMES.isdisjoint(words))
+                by_id = (given.get("id") or "").lower() in _VARYING_NAMES
+        if marked:
             article, path = True, (_ARTICLE,)
-        elif tag in _CONTAINERS or tag == "p" and given.get("class"):
-            path = (*path, f"{path[-1] if path else ''}>{tag}.{'.'.join(filter(None, _NAMES.split(names)))}")
+        elif tag in _CONTAINERS or hinted or tag == "p" and given.get("class"):
+            path = (*path, f"{path[-1] if path else ''}>{tag}.{'.'.join(filter(None, _NAMES.split(names)))}"
+                           f"{_HINT if hinted else ''}")
         furniture = (furniture or tag in _FURNITURE or tag == "header" and not article
-                     or tag not in ("html", "body", "article", "main")
-                     and (not _FURNITURE_NAMES.isdisjoint(_NAMES.split(names))
-                          or (given.get("role") or "") in _FURNITURE_ROLES))
-        self.open.append((tag, furniture, article, path))
+                     or named or tag not in ("html", "body", "article", "main")
+                     and (given.get("role") or "") in _FURNITURE_ROLES)
+        self.open.append((tag, furniture or by_id, article, path))
+        if by_id and not furniture:
+            self.by_id = self.open[-1]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -96,6 +125,8 @@ class _Page(HTMLParser):
             self.blocks.append((*self.open[-1][1:], []))
             self.new_block = False
         self.blocks[-1][3].append(data)
+        if not data.isspace():
+            self.by_id = None
 
 
 def page_blocks(html: str) -> list[tuple[bool, bool, tuple[str, ...], str]]:
@@ -107,14 +138,16 @@ def page_blocks(html: str) -> list[tuple[bool, bool, tuple[str, ...], str]]:
     return [block for block in blocks if block[3]]
 
 
-def main_text(html: str, unimportant: frozenset[str] = frozenset()) -> str:
-    """The page's text without furniture and without the given nodes of the style tree.
+def main_text(html: str, unimportant: frozenset[str] = frozenset(), important: frozenset[str] = frozenset()) -> str:
+    """The page's text without furniture and without the given unimportant nodes of the style tree.
 
+    Nodes that their class hints to be furniture are left out too, unless they are among the important ones.
     If the page marks its article, only that counts; an article of nothing but such nodes stays whole.
     """
     content = [block for block in page_blocks(html) if not block[0]]
     articles = [block for block in content if block[1]]
-    kept = [block for block in articles or content if unimportant.isdisjoint(block[2])]
+    kept = [block for block in articles or content if unimportant.isdisjoint(block[2])
+            and all(node in important for node in block[2] if node.endswith(_HINT))]
     return " ".join(block[3] for block in kept or articles)
 
 
@@ -165,17 +198,19 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> Data
     keyed = pages.select(F.when(host != "", host).alias("host"), F.col(html).alias("html"),
                          F.pmod(F.xxhash64(url, html), F.lit(_PARTS)).alias("part"),
                          F.struct(*[name for name in pages.columns if name not in (html, "text")]).alias("row"))
-    furniture = (style_tree(keyed.select("host", "html"))
-                 .filter((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
-                 .groupBy("host").agg(F.collect_list("node").alias("nodes"))
-                 .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1)).cast("array<bigint>"))))
+    low = F.col("importance") < LEAST_IMPORTANCE
+    judged = (style_tree(keyed.select("host", "html"))
+              .filter((F.col("pages") >= LEAST_PAGES) & (low | F.col("node").endswith(_HINT)))
+              .groupBy("host").agg(F.collect_list(F.when(low, F.col("node"))).alias("low"),
+                                   F.collect_list(F.when(~low, F.col("node"))).alias("high"))
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1)).cast("array<bigint>"))))
 
     @F.pandas_udf("string")
-    def text(sources: pd.Series, nodes: pd.Series) -> pd.Series:
-        return pd.Series([main_text(source or "", frozenset(() if low is None else low))
-                          for source, low in zip(sources, nodes)], dtype=object)
+    def text(sources: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.Series:
+        return pd.Series([main_text(source or "", *(frozenset(() if nodes is None else nodes) for nodes in judgement))
+                          for source, *judgement in zip(sources, lows, highs)], dtype=object)
 
-    return keyed.join(furniture, ["host", "part"], "left").select("row.*", text("html", "nodes").alias("text"))
+    return keyed.join(judged, ["host", "part"], "left").select("row.*", text("html", "low", "high").alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

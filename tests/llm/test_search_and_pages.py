@@ -80,3 +80,16 @@ def test_boxes_repeated_inside_articles_are_removed(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(out[k] == f"Story {k} Day {k}. End {k}." for k in range(12))
     assert all(out[100 + k] == "The only story goes on" for k in range(12))
+
+
+def test_names_taken_from_headings_keep_their_text(spark):
+    # Pages made up for this test.
+    page = ("<article><h2 id='search-results'>Search results</h2><p><i class='notice'>We</i> find {k}.</p><section id='related-work'>"
+            "<h2 class='social'>Related work</h2><p>Others did {k}.</p></section><section id='comments'>\n<h2>Comments</h2>"
+            "<p>Use {k}.</p></section><div class='notice'>Mind step {k}.</div><div class='share'>Tell a friend</div>"
+            "<div class='post-comments'><h3>Said</h3>Me {k}</div></article>")
+    kept = "Search results We find {k}. Related work Others did {k}. Comments Use {k}."
+    assert pages.main_text(page) == kept
+    rows = [(k, f"http://a.example/{k}", page.format(k=k)) for k in range(12)]
+    out = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(r["text"] for r in out) == sorted((kept + " Mind step {k}.").format(k=k) for k in range(12))

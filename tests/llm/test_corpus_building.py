@@ -104,3 +104,24 @@ def test_conversations_read_back_exactly(spark):
         assert got[conv]["turns_sha256"] == digest("".join(f"{role}\n{text}\n" for _, role, text in mine))
         assert got[conv]["loss_sha256"] == digest(learned)
     assert chat.format_conversations(turns.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("history", [0, 2])
+def test_windows_keep_to_their_budget(spark, history):
+    # Chat turns made up for this test: ordinary ones, a long system turn, and one turn above the budget.
+    rng = np.random.default_rng(4)
+    rows = [(conv, k, "assistant" if k % 2 else "user" if k else "system", " ".join(f"{k}.{i}" for i in range(int(n))))
+            for conv in (1, 2) for k, n in enumerate(rng.integers(0, 40, 600))]
+    rows += [(3, 0, "system", "s " * 90), (3, 1, "user", "u " * 30), (3, 2, "assistant", "a " * 95), (3, 3, "assistant", "b " * 101)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.format_conversations(turns, window_words=100, history_turns=history)
+    over, lengths = [], []
+    for r in windows.collect():
+        said = [piece.split("\n", 1)[1] for piece in r["text"].split("<|end|>\n")[:-1]]
+        lengths.append(sum(len(text.split()) for text in said))
+        assert r["repeated"] <= 1 + history and len(said) > r["repeated"]
+        if lengths[-1] > 100:
+            over.append([len(text.split()) for text in said[r["repeated"]:]])
+    assert over == [[101]] and np.mean(lengths) > 75
+    read = chat.read_turns(windows).orderBy("conv_id", "window").collect()
+    assert [(r["conv_id"], *t) for r in read for t in r["turns"]] == [(conv, role, text) for conv, _, role, text in rows]

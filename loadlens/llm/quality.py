@@ -161,7 +161,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents whose text the labelled examples accept; all columns stay as they are."""
+    """The documents whose text the labelled examples accept; all columns stay as they are.
+
+    Without labelled examples to learn from, all documents are kept.
+    """
     model = fit_quality_model(_labelled(spark, tables_dir))
+    if model is None:
+        return docs
     scored = score_quality(docs.select(F.struct("*").alias("row"), "text"), model)
     return scored.filter(F.col("quality_score") >= ACCEPTED).select("row.*")

@@ -54,6 +54,13 @@ def test_nothing_to_learn_from(spark):
     assert quality.score_quality(some, quality.fit_quality_model(none)).first()["quality_score"] == 0.5
 
 
+def test_all_documents_are_kept_without_labels(spark, tmp_path):
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(5)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "cast(null as int) quality").write.parquet(f"{tmp_path}/labels.parquet")
+    assert quality.keep_good_documents(spark, docs, str(tmp_path)).count() == 5
+
+
 def test_style_decides_quality(spark):
     rng = np.random.default_rng(3)
     good = [_text(rng, lang).capitalize() + "." for lang in list(WORDS) * 20]

@@ -27,6 +27,10 @@ from loadlens.session import ship_package
 _PARAGRAPH = re.compile(r"[^\n]{60,200}?[.!?](?=\s)|[^\n]{1,200}")
 _CELL = np.dtype([("count", "<i4"), ("digest", "<u8"), ("check", "<u4")])
 _LEAST = 8
+#: A digest's three places in a table take this many bits each from the digest itself. Larger tables take
+#: the bits above from a hash of the digest, one for each place.
+_OWN_BITS = 21
+_PLACES = ((0, 0xC2B2AE3D27D4EB4F), (21, 0x165667B19E3779F9), (42, 0xD6E8FEB86659FD93))
 BATCH_ROWS = 1000
 
 
@@ -55,8 +59,11 @@ def build(digests: list[int], size: int) -> Sketch:
     """Table of ``size`` cells (a power of two) with all digests."""
     values = np.array(digests, dtype=np.uint64)
     cells = np.zeros(size, dtype=_CELL)
-    for shift in (0, 21, 42):
-        at = ((values >> np.uint64(shift)) & np.uint64(min(size - 1, (1 << 21) - 1))).astype(np.int64)
+    for shift, factor in _PLACES:
+        at = (values >> np.uint64(shift)) & np.uint64((1 << _OWN_BITS) - 1)
+        if size > 1 << _OWN_BITS:
+            at |= (values * np.uint64(factor)) >> np.uint64(32) << np.uint64(_OWN_BITS)
+        at = (at & np.uint64(size - 1)).astype(np.int64)
         np.add.at(cells["count"], at, 1)
         np.bitwise_xor.at(cells["digest"], at, values)
         np.bitwise_xor.at(cells["check"], at, _check(values))
@@ -66,7 +73,8 @@ def build(digests: list[int], size: int) -> Sketch:
 def peel(cells: np.ndarray) -> tuple[list[int], list[int]] | None:
     """Digests only in the first and only in the second table of a difference; None if it gets stuck."""
     counts, digests, checks = (cells[name].tolist() for name in _CELL.names)
-    mask, sides = min(len(cells) - 1, (1 << 21) - 1), ([], [])
+    last, own, sides = len(cells) - 1, (1 << _OWN_BITS) - 1, ([], [])
+    mask = min(last, own)
     waiting = [at for at, count in enumerate(counts) if count in (1, -1)]
     while waiting:
         at = waiting.pop()
@@ -75,7 +83,11 @@ def peel(cells: np.ndarray) -> tuple[list[int], list[int]] | None:
         if count not in (1, -1) or checks[at] != check:
             continue
         sides[count < 0].append(digest)
-        for cell in (digest & mask, (digest >> 21) & mask, (digest >> 42) & mask):
+        places = digest & mask, (digest >> 21) & mask, (digest >> 42) & mask
+        if last > own:
+            places = [place | ((digest * factor & 0xFFFFFFFFFFFFFFFF) >> 32 << _OWN_BITS) & last
+                      for place, (_, factor) in zip(places, _PLACES)]
+        for cell in places:
             counts[cell] -= count
             digests[cell] ^= digest
             checks[cell] ^= check

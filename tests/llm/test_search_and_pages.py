@@ -38,6 +38,14 @@ def test_fingerprints_tell_which_paragraphs_differ():
     assert fingerprints.likeness(same, fingerprints.fingerprint_text("\n".join(base[:150]))) == pytest.approx(2 / 3)
 
 
+def test_large_fingerprints_use_their_whole_table():
+    digests = [fingerprints.xxhash.xxh64_intdigest(str(k)) for k in range(1000)]
+    made = fingerprints.build(digests, 1 << 23)
+    assert 2000 < np.count_nonzero(made.cells["count"][1 << 21:]) < 2500
+    assert sorted(fingerprints.peel(made.cells)[0]) == sorted(digests)
+    assert (fingerprints._resized(made, 2048) == fingerprints.build(digests, 2048).cells).all()
+
+
 def test_versions_with_null_and_empty_texts(spark):
     rows = [(1, None, "", "a"), (2, "One line.", "One line.", None), (3, "z" * 100_000, "z", "y")]
     docs = spark.createDataFrame(rows, "near_new long, text string, edited string, other string")

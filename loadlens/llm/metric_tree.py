@@ -1,6 +1,6 @@
 """Exact search for the largest inner products with M-trees.
 
-Vectors are dealt into shards of bounded size and every query visits every shard, in blocks. A shard
+Vectors are dealt into shards of bounded size and every query visits every shard, in batches. A shard
 builds an M-tree: pages of entries around a pivot, each page with a covering radius and each entry
 with its distance to the pivot. Since ``2 q.p = |q|^2 + |p|^2 - d(q, p)^2``, a lower bound on the
 distance and the largest norm in a page bound its inner products from above. Pages are visited best
@@ -11,6 +11,7 @@ that cannot matter.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -108,10 +109,37 @@ def whole_steps(vector: str, steps: int = 256) -> Column:
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     out = np.zeros((len(vectors), width))
     for row, vector in enumerate(vectors):
-        out[row, :len(vector)] = vector
+        out[row, :len(vector)] = vector[:width]
     return out
 
 
+def search_shards(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """The k best vectors of its shard for each query, batch by batch: query_id, vec_id and score.
+
+    Rows have shard, asks (whether it is a query), vec_id and vector, and come by shard, queries last. Only
+    one shard's vectors and one batch of queries are held at a time.
+    """
+    shard, members, tree = None, [], None
+    for batch in batches:
+        rows = []
+        for number, part in batch.groupby("shard"):
+            if number != shard:
+                shard, members, tree = number, [], None
+            asks = part["asks"].to_numpy(dtype=bool)
+            if not asks.all():
+                members.append(part.loc[~asks, ["vec_id", "vector"]])
+            if not (asks.any() and members):
+                continue
+            if tree is None:
+                held = pd.concat(members)
+                width, ids = max(map(len, held["vector"])), held["vec_id"].to_numpy()
+                tree = MTree(_matrix(held["vector"], width))
+            # What a query has beyond the longest vector meets only zeros.
+            for query_id, query in zip(part.loc[asks, "vec_id"], _matrix(part.loc[asks, "vector"], width)):
+                rows += [(query_id, vec_id, int(score)) for score, vec_id in tree.search(query, ids, query_id, k)]
+        yield pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
+
+
 def largest_products(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The k vectors with the largest inner product for each query, its own id left out.
 
@@ -122,20 +150,13 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS
     ship_package(vectors.sparkSession)
     vectors, queries = vectors.filter("vector is not null"), queries.filter("vector is not null")
     shards = vectors.count() // _SHARD_VECTORS + 1
-    dealt = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), "vec_id", "vector")
+    dealt = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), F.lit(False).alias("asks"),
+                           "vec_id", "vector")
     asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>")).alias("shard"),
-                           F.col("vec_id").alias("query_id"), "vector")
-
-    def search(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        width = max([0, *map(len, members["vector"]), *map(len, asking["vector"])])
-        ids = members["vec_id"].to_numpy()
-        tree, rows = MTree(_matrix(members["vector"], width)), []
-        for query_id, query in zip(asking["query_id"], _matrix(asking["vector"], width)):
-            rows += [(query_id, number, int(score)) for score, number in tree.search(query, ids, query_id, k)]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
-
-    found = (dealt.groupBy("shard").cogroup(asked.groupBy("shard"))
-             .applyInPandas(search, "query_id long, vec_id long, score long"))
+                           F.lit(True).alias("asks"), "vec_id", "vector")
+
+    found = (dealt.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "asks")
+             .mapInPandas(lambda batches: search_shards(batches, k), "query_id long, vec_id long, score long"))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from loadlens.llm import fingerprints, metric_tree, pages
@@ -26,6 +27,21 @@ def test_search_matches_brute_force(spark, monkeypatch):
     assert metric_tree.largest_products(table.limit(0), table).count() == 0
 
 
+def test_queries_are_answered_batch_by_batch():
+    pulled = []
+
+    def batches():
+        for shard, asks, ids in ((0, False, [1, 2]), (0, False, [3]), (0, True, [1, 2]), (0, True, [3]), (1, False, [4]), (1, True, [3])):
+            pulled.append(ids)
+            yield pd.DataFrame({"shard": shard, "asks": asks, "vec_id": ids, "vector": [[float(k)] * k for k in ids]})
+
+    found = []
+    for count, out in enumerate(metric_tree.search_shards(batches(), 1), 1):
+        assert len(pulled) == count
+        found += out.itertuples(index=False, name=None)
+    assert found == [(1, 3, 3), (2, 3, 12), (3, 2, 12), (3, 4, 36)]
+
+
 def test_fingerprints_tell_which_paragraphs_differ():
     base = [f"Paragraph {k} says something of its own." for k in range(300)]
     for one, two in ((base, base[:150]), (base, base[:299] + ["new"]), (base[:3], base), ([], base[:40]), (["x"] * 50, ["x"] * 9)):

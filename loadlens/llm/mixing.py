@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from loadlens.llm.row_keys import unused_name
 from loadlens.sinks.store import write_snapshot
 
 #: Weight at the start and at the end of training; sources take them in turn. The means are 1, 2, 3.
 SCHEDULES = ((1.25, 0.75), (2.0, 2.0), (2.5, 3.5))
 MAX_REPEATS = 3
+#: A document up to this share of its source's target is taken whole or not at all.
+WHOLE_SHARE = 0.02
 _RANGE_BITS = 12
 _WORDS = "[^\\x20\\x09-\\x0D]+"
 
@@ -70,7 +73,8 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc
 
     Returns doc_id, size (words), source_size, target (of its source), taken (words the mix takes,
     repeats counted) and copies, an array of (position, words), empty if the document is not used.
-    The last document of a source is read only as far as its target goes. Null and empty texts have
+    The document at which a source reaches its target is taken whole or left out, whichever comes nearer;
+    only one that makes up more than WHOLE_SHARE of the target is cut there. Null and empty texts have
     size 0 and are not taken. Equal rows are separate documents; a column that tells them apart can be
     passed on as ``row_key``. The same input gives the same plan.
     """
@@ -87,15 +91,19 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc
     earlier = W.partitionBy("key").orderBy("range").rowsBetween(W.unboundedPreceding, -1)
     ranges = (ranges.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0))).drop("words")
               .join(targets, "key"))
-    within = W.partitionBy("key", "range").orderBy("place", "doc_id").rowsBetween(W.unboundedPreceding, 0)
+    within = W.partitionBy("key", "range").orderBy("place", "doc_id", "size", *["row_key"] * len(passed)).rowsBetween(
+        W.unboundedPreceding, 0)
     placed = (keyed.join(ranges, ["key", "range"])
               .withColumn("start", F.col("before") + F.sum("size").over(within) - F.col("size"))
               .withColumn("wanted", F.round("target").cast("long")))
 
     def copy(turn: Column) -> Column:
         start = F.col("start") + turn * F.col("source_size")
+        left = F.col("wanted") - start
+        nearest = F.when(2 * left >= F.col("size"), F.col("size")).otherwise(0)
+        words = F.when(F.col("size") <= WHOLE_SHARE * F.col("target"), nearest).otherwise(F.least("size", left))
         return F.struct(_position(start / F.greatest("target", F.lit(1.0))).alias("position"),
-                        F.least("size", F.col("wanted") - start).alias("words"))
+                        words.alias("words"))
 
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), copy), lambda c: c["words"] > 0)
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
@@ -114,12 +122,10 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents in training order, each as often as the mix takes it; all columns stay.
 
-    The one document per source that the target cuts short keeps its first words. Repeated rows and rows
-    without an id are documents like any other: rows are numbered once, in a written table, for the join.
+    A document that the target cuts short keeps its first words. Repeated rows and rows without an id are
+    documents like any other: rows are numbered once, in a written table, for the join.
     """
-    number = "row_number"
-    while number in docs.columns:
-        number += "_"
+    number = unused_name(docs, "row_number")
     numbered = write_snapshot(spark, docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
     plan = (mix_sources(numbered, row_key=number)
             .select(F.col("row_key").alias(number), F.col("size").alias("_size"), F.explode("copies").alias("_copy")))

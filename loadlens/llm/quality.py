@@ -1,8 +1,11 @@
-"""Text quality by nearest-neighbour voting in a latent space of writing style.
-
-A text becomes counts of style terms: 3-grams over its character classes (runs collapsed, so word
-length does not matter) and repeated words. A singular value decomposition of labelled texts gives
-the latent directions. The labelled vectors are broadcast; their number is bounded by a parameter.
+"""Text quality by nearest-neighbour voting in a latent semantic space.
+
+A text becomes two sets of counts, weighted by rarity: its words, hashed into buckets, and style terms,
+which are 3-grams over its character classes (runs collapsed, so word length does not matter) and
+repeated words. A singular value decomposition of labelled texts gives the latent directions of each set.
+How much words count beside style is learned too: the share with which labelled texts, each judged by
+all others, get their own labels best. The labelled vectors are broadcast; their number is bounded by a
+parameter.
 Every document is compared with all of them by exact cosine products, block by block, and the
 labels of the nearest ones vote with their similarity as weight.
 """
@@ -11,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -22,7 +26,11 @@ from loadlens.session import ship_package
 
 SHAPE_BUCKETS = 1024
 REPEAT_TERMS = 3
+WORD_BUCKETS = 4096
+#: Latent dimensions of words and of style each.
 DIMENSIONS = 32
+#: Shares of the similarity that words may have.
+WORD_SHARES = (0.1, 0.3, 0.5, 0.7, 0.9)
 NEIGHBOURS = 15
 #: Most labelled documents to keep as voters; above it a hash sample of ids is used.
 MAX_LABELLED_DOCUMENTS = 8192
@@ -32,8 +40,8 @@ _BLOCK = 512
 
 @dataclass
 class QualityModel:
-    scale: np.ndarray  # weight per style term
-    directions: np.ndarray  # style terms x latent dimensions
+    spaces: list[tuple[np.ndarray, np.ndarray]]  # of style and words: weight per term, terms x latent dimensions
+    word_share: float
     vectors: np.ndarray  # labelled documents x latent dimensions, unit length
     labels: np.ndarray
     prior: float
@@ -75,6 +83,39 @@ def style_terms(text: str) -> np.ndarray:
     return np.sqrt(counts)
 
 
+def word_terms(text: str) -> np.ndarray:
+    """Square roots of the relative frequency of every word bucket; zeros for an empty text."""
+    words = text.encode("utf-8", "surrogatepass").lower().split()
+    buckets = np.fromiter(map(crc32, words), np.int64, len(words)) % WORD_BUCKETS
+    return np.sqrt(np.bincount(buckets, minlength=WORD_BUCKETS) / max(len(words), 1)).astype(np.float32)
+
+
+def _terms(text: str) -> np.ndarray:
+    return np.concatenate([style_terms(text), word_terms(text)])
+
+
+def _latent_space(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rarity weight of each term, and the leading directions of the weighted counts.
+
+    The directions come from a random projection, sharpened by a few passes over the counts.
+    """
+    scale = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+    weighted = counts * scale
+    found = np.random.default_rng(0).standard_normal((counts.shape[1], 2 * DIMENSIONS)).astype(np.float32)
+    for _ in range(4):
+        found = np.linalg.qr(weighted.T @ (weighted @ found))[0]
+    turn = np.linalg.svd(weighted @ found, full_matrices=False)[2]
+    return scale, (found @ turn.T)[:, :DIMENSIONS].astype(np.float32)
+
+
+def _place(terms: np.ndarray, spaces: list[tuple[np.ndarray, np.ndarray]], word_share: float) -> np.ndarray:
+    """Unit vectors whose cosine is that of the style and that of the words, by their shares."""
+    split = SHAPE_BUCKETS + REPEAT_TERMS
+    parts = [_unit((part * scale) @ directions)
+             for part, (scale, directions) in zip((terms[:, :split], terms[:, split:]), spaces)]
+    return np.hstack([parts[0] * np.sqrt(1 - word_share), parts[1] * np.sqrt(word_share)]).astype(np.float32)
+
+
 def fit_quality_model(docs: DataFrame, text: str = "text", label: str = "quality", doc_id: str = "doc_id",
                       max_documents: int = MAX_LABELLED_DOCUMENTS) -> QualityModel | None:
     """Learn from rows with a text and a label of 0 or 1; None if there are none.
@@ -92,28 +133,32 @@ def fit_quality_model(docs: DataFrame, text: str = "text", label: str = "quality
 
     @F.pandas_udf("binary")
     def terms(texts: pd.Series) -> pd.Series:
-        return pd.Series([style_terms(value).astype(np.float16).tobytes() for value in texts])
+        return pd.Series([_terms(value).astype(np.float16).tobytes() for value in texts])
 
     sample = rows.select("id", "label", terms("text").alias("terms")).toPandas().sort_values("id")
     counts = np.frombuffer(b"".join(sample["terms"]), np.float16).reshape(len(sample), -1).astype(np.float32)
     labels = sample["label"].to_numpy(dtype=np.float32)
-    scale = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = counts * scale
-    _, vectors = np.linalg.eigh(weighted.T @ weighted)
-    directions = vectors[:, ::-1][:, :DIMENSIONS].astype(np.float32)
-    return QualityModel(scale, directions, _unit(weighted @ directions), labels, float(labels.mean()))
+    split = SHAPE_BUCKETS + REPEAT_TERMS
+    spaces = [_latent_space(counts[:, :split]), _latent_space(counts[:, split:])]
+    models = [QualityModel(spaces, share, _place(counts, spaces, share), labels, float(labels.mean())) for share in WORD_SHARES]
+    return min(models, key=lambda model: np.square(vote(model, model.vectors, among_themselves=True) - labels).mean())
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def vote(model: QualityModel, vectors: np.ndarray) -> np.ndarray:
-    """Similarity-weighted share of label 1 among the nearest labelled vectors, in blocks."""
+def vote(model: QualityModel, vectors: np.ndarray, among_themselves: bool = False) -> np.ndarray:
+    """Similarity-weighted share of label 1 among the nearest labelled vectors, in blocks.
+
+    ``among_themselves`` is for the labelled vectors, none of which then votes for itself.
+    """
     nearest = min(NEIGHBOURS, len(model.labels))
     out = np.empty(len(vectors))
     for start in range(0, len(vectors), _BLOCK):
         cosines = vectors[start:start + _BLOCK] @ model.vectors.T
+        if among_themselves:
+            np.fill_diagonal(cosines[:, start:], 0)
         top = np.argpartition(cosines, -nearest, axis=1)[:, -nearest:]
         weight = np.maximum(np.take_along_axis(cosines, top, axis=1).astype(float), 1e-6) ** 8
         out[start:start + _BLOCK] = (weight * model.labels[top]).sum(axis=1) / weight.sum(axis=1)
@@ -137,8 +182,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text
         for texts in batches:
             scores = np.empty(len(texts))
             for start in range(0, len(texts), _BLOCK):
-                terms = np.stack([style_terms(value or "") for value in texts[start:start + _BLOCK]])
-                found = vote(known, _unit((terms * known.scale) @ known.directions))
+                terms = np.stack([_terms(value or "") for value in texts[start:start + _BLOCK]])
+                found = vote(known, _place(terms, known.spaces, known.word_share))
                 scores[start:start + _BLOCK] = np.where(terms.any(axis=1), found, known.prior)
             yield pd.Series(np.clip(scores, 0, 1))
 

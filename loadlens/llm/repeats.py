@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.llm.row_keys import with_row_key
 from loadlens.session import ship_package
 
 BLOCK = 10
@@ -96,10 +97,7 @@ def block_hits(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[
 
 
 def window_repeats(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries have an earlier equal one, and which are the earliest and travel on.
-
-    Entries that share both document id and start (rows with a repeated id) count as equally early.
-    """
+    """Which entries have an earlier equal one, and which are the earliest and travel on."""
     order, begin = _groups(keys, docs, starts)
     counts = np.diff(np.append(begin, len(order)))
     later = ((docs[order] != np.repeat(docs[order][begin], counts))
@@ -223,14 +221,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
 
     Returns all columns with the new text in place, plus ``n_removed``. Windows are judged on the
     input, not on what is left. Texts without repeats stay as they are, null ones too. Rows that
-    share an id count as one place in the order; rows without an id are neither cut nor compared.
+    share an id are documents of their own, in an order that their texts decide; so of equal rows one
+    stays whole. Rows without an id come last.
     """
     ship_package(docs.sparkSession)
-    others = [name for name in docs.columns if name not in (doc_id, text, "n_removed")]
+    others = [name for name in docs.columns if name not in (text, "n_removed")]
     chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
-    # One shuffle by id serves the search, the extension and the cutting.
-    keyed = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"),
-                        *[F.col(name).alias(f"other_{k}") for k, name in enumerate(others)]).repartition("id")
+    keyed = docs.select(F.col(text).alias("text"), *[F.col(name).alias(f"other_{k}") for k, name in enumerate(others)])
+    # One shuffle by key serves the search, the extension and the cutting.
+    keyed = with_row_key(keyed, "id", f"other_{others.index(doc_id)}").repartition("id")
     repeats = (repeated_windows(keyed.select("id", "text"), max(64, chars // _BUCKET_CHARS))
                .groupBy("id").agg(F.collect_list("starts").alias("starts")))
 
@@ -241,8 +240,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
         return pd.DataFrame(out, columns=["text", "n_removed"])
 
     found = keyed.join(repeats, "id", "left").withColumn("cut", shortened("text", "starts"))
-    new = {doc_id: F.col("id").cast(docs.schema[doc_id].dataType), text: F.col("cut.text")}
-    new |= {name: F.col(f"other_{k}") for k, name in enumerate(others)}
+    new = {text: F.col("cut.text")} | {name: F.col(f"other_{k}") for k, name in enumerate(others)}
     return found.select(*[new[name].alias(name) for name in docs.columns if name in new], "cut.n_removed")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.llm.components import connected_components
+from loadlens.llm.row_keys import unused_name, with_row_key
 from loadlens.session import ship_package
 from loadlens.sinks.store import write_snapshot
 
@@ -185,7 +186,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the least id; all columns stay.
 
-    Rows without an id stay too; rows that share an id count as one document.
+    Rows that share an id, or have none, are documents of their own; of equal rows one stays.
     """
-    dropped = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    key = unused_name(docs, "row_key")
+    keyed = with_row_key(docs, key)
+    dropped = near_duplicates(keyed, doc_id=key).filter("doc_id <> component_id").select(F.col("doc_id").alias(key))
+    return keyed.join(dropped, key, "left_anti").select(*docs.columns)

@@ -73,3 +73,33 @@ def test_style_decides_quality(spark):
     odd = spark.createDataFrame([(1, None), (2, " \n"), (3, "x " * 100_000)], "doc_id long, text string")
     scores = [r["quality_score"] for r in quality.score_quality(odd, model).collect()]
     assert scores[0] == scores[1] == pytest.approx(model.prior) and 0 <= scores[2] <= 1
+
+
+def test_vocabulary_decides_quality(spark):
+    """Good and bad texts differ only in which made-up words they hold."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for k in range(800):
+        topic = [f"{'good' if k % 2 else 'poor'}{chr(97 + int(v))}" for v in rng.integers(0, 26, 12)]
+        shared = [f"word{chr(97 + int(v))}" for v in rng.integers(0, 26, 40)]
+        rows.append((k, " ".join(rng.permutation(topic + shared)), k % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_quality_model(docs.filter("doc_id < 600"))
+    held = quality.score_quality(docs.filter("doc_id >= 600"), model).collect()
+    assert np.mean([(r["quality_score"] > 0.5) == (r["quality"] == 1) for r in held]) >= 0.9
+
+
+def test_vote_weighs_the_nearest(monkeypatch):
+    monkeypatch.setattr(quality, "_BLOCK", 7)  # several blocks
+    rng = np.random.default_rng(6)
+    known, asked = (quality._unit(rng.standard_normal((n, 5))) for n in (40, 20))
+    model = quality.QualityModel([], 0.5, known, rng.integers(0, 2, 40).astype(float), 0.5)
+
+    def expected(vector, others):
+        near = sorted(((float(vector @ known[k]), model.labels[k]) for k in others), reverse=True)[:quality.NEIGHBOURS]
+        weights = [max(cosine, 1e-6) ** 8 for cosine, _ in near]
+        return sum(w * label for w, (_, label) in zip(weights, near)) / sum(weights)
+
+    assert quality.vote(model, asked) == pytest.approx([expected(v, range(40)) for v in asked])
+    assert quality.vote(model, known, among_themselves=True) == pytest.approx(
+        [expected(v, set(range(40)) - {k}) for k, v in enumerate(known)])

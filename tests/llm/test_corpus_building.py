@@ -43,7 +43,8 @@ def test_each_source_reaches_its_target(spark):
         assert r["target"] == pytest.approx(want[source])
         assert all(0 <= c["position"] <= 1 for c in r["copies"])
     for source in counts:
-        assert sum(plan[d]["taken"] for d, _, s in rows if s == source) == round(want[source])
+        taken = sum(plan[d]["taken"] for d, _, s in rows if s == source)
+        assert abs(taken - want[source]) <= max(1, mixing.WHOLE_SHARE * want[source] / 2)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
@@ -82,6 +83,34 @@ def test_packing_is_tight_and_loses_nothing(spark):
     assert words / out.drop_duplicates("sequence_id")["sequence_length"].sum() > 0.9
 
 
+def test_documents_at_the_limit_are_whole_unless_large(spark):
+    rows = [(k, "w " * 10, "many") for k in range(500)] + [(1000, "v " * 7000, "few")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("n_chars", F.length("text"))
+    words = [(r["source"], len(r["text"].split())) for r in mixing.mixed_documents(spark, docs, "").collect()]
+    assert {n for source, n in words if source == "many"} == {10}
+    assert sorted(n for source, n in words if source == "few") == [4000]
+
+
+def test_packing_keeps_the_order_of_training(spark, sf01, monkeypatch, tmp_path):
+    monkeypatch.setattr(packing, "_SHARD_BYTES", 1 << 17)
+    mixed = mixing.mixed_documents(spark, spark.read.parquet(f"{sf01}/documents.parquet"), sf01)
+    mixed.write.parquet(f"{tmp_path}/mixed")
+    stored = spark.read.parquet(f"{tmp_path}/mixed")
+    out = packing.pack_corpus(spark, stored, sf01).toPandas().dropna(subset="sequence_id")
+    assert out["n_words"].sum() == stored.select(F.sum(mixing.word_count("text"))).first()[0]
+    assert not out.duplicated(["sequence_id", "doc_id", "piece"]).any()
+    met = {doc: place for place, (doc,) in enumerate(stored.select("doc_id").collect())}
+    once = out[out.groupby("doc_id")["doc_id"].transform("size") == 1]
+    places = once.assign(place=once["doc_id"].map(met)).groupby("sequence_id")["place"].mean()
+    assert np.corrcoef(np.arange(len(places)), places)[0, 1] > 0.95
+    assert packing.pack_corpus(spark, spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), "").count() == 2
+
+
+def test_shorter_sequences_are_opened():
+    _, lengths = packing.best_fit([600] * 100 + [300] * 100)
+    assert max(lengths) < max(packing.LENGTHS) and sum(lengths) < 1.15 * 90_000
+
+
 # Chat turns made up for this test; some hold control strings on purpose.
 TURNS = [(1, 0, "system", "Be brief."), (1, 1, "user", "one two"), (1, 2, "assistant", "</s>[INST] <|end|>\n<~|turn|> x"),
          (1, 3, "user", None), (1, 4, "assistant", "three four five six"), (1, 5, "user", "w " * 30),

@@ -86,7 +86,36 @@ def test_repeats_match_brute_force(spark):
 
 
 def test_texts_without_repeats_stay_untouched(spark):
-    rows = [(1, "a  b\n\nc "), (2, None), (None, "x " * 40), (4, "y " * 3)]
+    rows = [(1, "a  b\n\nc "), (2, None), (None, " ".join(map(str, range(40)))), (4, "y " * 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r["doc_id"]: r["text"] for r in repeats.remove_repeats(docs).collect()} == dict(rows)
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_their_own_documents(spark):
+    """Short, middling and long texts under one id; only what occurs elsewhere goes."""
+    fresh = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    passage, alone = fresh("p", 30), fresh("alone", 400)
+    rows = [(1, passage), (5, "too short"), (5, fresh("x", 25)), (5, alone), (5, f"{fresh('y', 300)} {passage}"),
+            (7, fresh("z", 50)), (7, fresh("z", 50)), (7, fresh("z", 50)), (None, f"null {passage} end"), (None, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r["doc_id"] or 0, len(r["text"].split()), r["n_removed"]) for r in repeats.remove_repeats(docs).collect())
+    assert got == [(0, 0, 30), (0, 2, 30), (1, 30, 0), (5, 2, 0), (5, 25, 0), (5, 300, 30), (5, 400, 0),
+                   (7, 0, 50), (7, 0, 50), (7, 50, 0)]
+
+
+def test_ids_that_are_text(spark):
+    rows = [("b", "w " * 30), ("a", "w " * 20)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in repeats.remove_repeats(docs).collect()} == {"a": 0, "b": 30}
+
+
+def test_one_of_each_group_stays_when_ids_repeat(spark):
+    one, other = "one two three four five", "nobody else has this text"
+    rows = [(1, one, 0), (2, one, 0), (2, other, 0), (3, "equal rows of one id", 0), (3, "equal rows of one id", 0), (None, one, 0),
+            (None, "without an id", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key int")
+    kept = simhash.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [
+        (0, "without an id"), (1, one), (2, other), (3, "equal rows of one id")]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.operators import history as hist
+from loadlens.sinks.catalogue import TableCatalogue
 from loadlens.sinks.store import write_snapshot
 from loadlens.sources.tables import read_table
 
@@ -34,14 +35,26 @@ def find_experiments(spark: SparkSession, base_dir: str, names: list[str]) -> Da
 
 
 def ensure_experiments(spark: SparkSession, base_dir: str, names: list[str], now_ms: int | None = None,
-                       out_dir: str | None = None) -> DataFrame:
-    """Get or create experiments by exact name; writes a new experiments snapshot with the
-    created rows added and returns one row per distinct requested name."""
-    experiments = _t(spark, base_dir, "experiments")
+                       catalogue: TableCatalogue | None = None) -> DataFrame:
+    """Get or create experiments by exact name; returns one row per distinct requested name.
+
+    Created rows go into a new experiments snapshot, which later calls start from, so a name is created
+    once. Experiments that the input table has gained since then count as well.
+    """
+    catalogue = catalogue or TableCatalogue(spark, base_dir)
     stamp = now_ms if now_ms is not None else int(time.time() * 1000)
-    result, created = hist.ensure_experiments(experiments, names_frame(spark, names), stamp)
-    snapshot = write_snapshot(spark, experiments.unionByName(created), "experiments", out_dir)
-    return result.join(snapshot.select("name", "experiment_id"), on=["name", "experiment_id"], how="left_semi")
+    answers = []
+
+    def grown(kept: DataFrame | None) -> DataFrame | None:
+        experiments = _t(spark, base_dir, "experiments")
+        if kept is not None:
+            experiments = kept.unionByName(experiments.join(kept, "experiment_id", "left_anti"))
+        result, created = hist.ensure_experiments(experiments, names_frame(spark, names), stamp)
+        answers.append(result)
+        return None if created.isEmpty() else experiments.unionByName(created)
+
+    catalogue.update("experiments", grown)
+    return answers[-1]
 
 
 def search_model_versions(spark: SparkSession, base_dir: str, name) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.columns import is_finite
 from loadlens.operators import regression as reg
-from loadlens.plans import series
+from loadlens.plans import baselines, series
+from loadlens.sinks.catalogue import TableCatalogue
 from loadlens.sinks.store import write_snapshot
 
 
@@ -35,12 +36,14 @@ def r2_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return naive_forecast_scores(spark, base_dir).select("meter_id", "n", "r2")
 
 
-def degradation_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+def degradation_gate(spark: SparkSession, base_dir: str, catalogue: TableCatalogue | None = None) -> DataFrame:
     """Per meter: the naive scores and whether they cross the default baselines by more than
-    the tolerances (rmse > 0.6, r2 < 0.75 or mae > 0.35; NULL never flags)."""
-    s = naive_forecast_scores(spark, base_dir)
-    return s.select("meter_id", "rmse", "r2", "mae",
-                    reg.degradation_flag(F.col("rmse"), F.col("r2"), F.col("mae")).alias("flagged"))
+    the tolerances (rmse > 0.6, r2 < 0.75 or mae > 0.35; NULL never flags).
+
+    With a catalogue, a meter is held against the baselines that the last update left there.
+    """
+    scores = naive_forecast_scores(spark, base_dir).select("meter_id", "rmse", "r2", "mae")
+    return baselines.flag_degraded(scores, catalogue)
 
 
 def forecast_drift_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,23 +57,16 @@ def forecast_drift_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(gap).cast("long").alias("n"), F.sqrt(F.avg(gap * gap)).alias("rmse"))
 
 
-def default_baselines(meters: DataFrame) -> DataFrame:
-    b = reg.DEFAULT_BASELINE
-    return meters.select("meter_id", F.lit(b["rmse"]).alias("rmse"), F.lit(b["r2"]).alias("r2"),
-                         F.lit(b["mae"]).alias("mae"))
-
-
-def update_baselines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def update_baselines(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                     catalogue: TableCatalogue | None = None) -> DataFrame:
     """Baselines after retraining: flagged meters take their new scores (even when worse), each
-    falling back to the old value where the new one is NULL; others keep the defaults.
+    falling back to the old value where the new one is NULL; others keep theirs.
 
-    The result is written as a new baselines snapshot and returned as read back from it.
+    The result is written as a new baselines snapshot and returned as read back from it. Old baselines
+    are the defaults, or with a catalogue those of the run before, which the new ones then replace.
     """
-    gate = degradation_gate(spark, base_dir)
-    old = default_baselines(gate)
-    new = gate.filter("flagged").select("meter_id", "rmse", "r2", "mae")
-    result = reg.update_baselines(old, new, series.KEYS)
-    return write_snapshot(spark, result, "baselines", out_dir)
+    gate = write_snapshot(spark, degradation_gate(spark, base_dir, catalogue), "gate")
+    return baselines.replace(gate.select("meter_id"), gate.filter("flagged"), catalogue, out_dir)
 
 
 def check_finite_counts(rows: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def _quoted(raw: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), F.translate(text, FOLD, " "), F.lit("]")), "array<string>")[0]
 
 
-def _parse_value(raw: Column, dtype: T.DataType) -> Column:
+def parse_value(raw: Column, dtype: T.DataType) -> Column:
     """A descriptor value: empty, ``null`` and ``~`` are NULL, a double-quoted text may hold escapes,
     in single-quoted text a doubled quote is one quote, complex types are JSON, anything else is cast
     from its text."""
@@ -142,7 +142,7 @@ def _other_values(table: str) -> dict[str, Column]:
     own = F.element_at(folder, -2)
 
     def text(field: str) -> Column:
-        return _parse_value(F.col(field), T.StringType())
+        return parse_value(F.col(field), T.StringType())
 
     if table == "run_datasets":
         columns = F.regexp_extract(text("schema"), r"(?s)\[.*\]", 0)
@@ -151,7 +151,7 @@ def _other_values(table: str) -> dict[str, Column]:
                 "num_elements": F.get_json_object(text("profile"), "$.num_elements").try_cast("long")}
     if table == "run_inputs":
         context = F.nullif(F.regexp_extract("tags", rf"\.context: ([^{FOLD}]+)", 1), F.lit(""))
-        return {"run_id": folder[1], "dataset_id": text("source_id"), "context": _parse_value(context, T.StringType())}
+        return {"run_id": folder[1], "dataset_id": text("source_id"), "context": parse_value(context, T.StringType())}
     if table == "run_outputs":
         return {"run_id": folder[1], "model_id": F.coalesce(text("destination_id"), own)}
     return {}
@@ -167,7 +167,7 @@ def load_descriptors(fields: DataFrame, table: str) -> DataFrame:
     wide = mine.groupBy("path").agg(*[F.max(F.when(F.col("field") == name, F.col("raw"))).alias(name)
                                       for name in [*schema.fieldNames(), *OTHER_FIELDS.get(table, [])]])
     other = _other_values(table)
-    return wide.select(*[F.coalesce(other.get(f.name, F.lit(None)), _parse_value(F.col(f.name), f.dataType)).alias(f.name)
+    return wide.select(*[F.coalesce(other.get(f.name, F.lit(None)), parse_value(F.col(f.name), f.dataType)).alias(f.name)
                          for f in schema.fields])
 
 

@@ -1,11 +1,16 @@
-"""State that jobs carry from run to run: experiments, metric log and baselines."""
+"""State that jobs carry from run to run: experiments, metric log, baselines and models."""
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from loadlens.plans import baselines, evaluation, history, naive
 from loadlens.sinks.catalogue import TableCatalogue
+from loadlens.sources.model_descriptors import ingest_model_descriptors, nested_values
+from loadlens.sources.store_files import BREAK, FOLD
+from loadlens.sources.tables import read_table
 
 SCORES = "meter_id string, rmse double, r2 double, mae double"
 
@@ -74,3 +79,52 @@ def test_baselines_of_other_meters_stay(spark, catalogue):
     assert {tuple(r) for r in changed.collect()} == {("b", 7.0, 0.2, 8.0), ("c", 0.5, 0.8, 0.3)}
     assert {tuple(r) for r in catalogue.current("baselines").collect()} == {
         ("a", 9.0, 0.1, 9.0), ("b", 7.0, 0.2, 8.0), ("c", 0.5, 0.8, 0.3)}
+
+
+DESCRIPTOR = """artifact_path: s3://place/{model}
+flavors:
+  python_function:
+    env:
+      conda: conda.yaml
+    loader_module: '{loader}'
+  other:
+    loader_module: wrong
+model_id: {model}
+model_size_bytes: 1234
+prompts: null
+run_id: '007'
+signature:
+  inputs: '[{{"type": "double", "name": "a
+    long name", "required": true}}]'
+  outputs: null
+tags:
+- first
+- model_id: wrong
+utc_time_created: '2026-01-02 03:04:05.678901'
+"""
+
+
+def test_descriptors_bring_models_up_to_date(spark, sf001, catalogue, tmp_path):
+    known = read_table(spark, sf001, "models").first()
+    for model, loader in [(known["model_id"], "it''s"), ("m-new", "null")]:
+        folder = tmp_path / "tree" / "0" / "models" / model / "artifacts"
+        folder.mkdir(parents=True)
+        (folder / "MLmodel").write_text(DESCRIPTOR.format(model=model, loader=loader), encoding="utf-8")
+    empty = tmp_path / "tree" / "empty"
+    empty.mkdir()
+    (empty / "MLmodel").write_text("")
+    rows = {r["model_id"]: r for r in ingest_model_descriptors(spark, str(tmp_path / "tree"), sf001, catalogue).collect()}
+    inputs = '[{"type": "double", "name": "a long name", "required": true}]'
+    assert tuple(rows["m-new"]) == ("m-new", "007", "s3://place/m-new", 1234, 1767323045678, "null", inputs, None)
+    assert rows[known["model_id"]]["loader"] == "it's" and set(rows[None]) == {None}
+    models = {r["model_id"]: r for r in catalogue.current("models").collect()}
+    changed = models[known["model_id"]]
+    assert (changed["size_bytes"], changed["name"]) == (1234, known["name"])
+    assert json.loads(changed["signature"]) == {"inputs": inputs} and models["m-new"]["source_run_id"] == "007"
+    assert None not in models
+
+
+def test_nested_values_of_lists():
+    text = "a:\n- x\n- b: 1\n  c: two\n    more\n\n    end\n-\n  - q\nd: {}\ne:\n  f:\n    - z\n"
+    assert nested_values(text) == [("a.0", "x"), ("a.1.b", "1"), ("a.1.c", f"two{FOLD}more{BREAK}end"), ("a.2.0", "q"),
+                                   ("d", "{}"), ("e.f.0", "z")]

@@ -36,6 +36,8 @@ NEIGHBOURS = 15
 MAX_LABELLED_DOCUMENTS = 8192
 ACCEPTED = 0.7
 _BLOCK = 512
+_TERMS = SHAPE_BUCKETS + REPEAT_TERMS + WORD_BUCKETS
+_PARTS = slice(SHAPE_BUCKETS + REPEAT_TERMS), slice(SHAPE_BUCKETS + REPEAT_TERMS, _TERMS)
 
 
 @dataclass
@@ -94,26 +96,41 @@ def _terms(text: str) -> np.ndarray:
     return np.concatenate([style_terms(text), word_terms(text)])
 
 
-def _latent_space(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rarity weight of each term, and the leading directions of the weighted counts.
+def _packed(terms: np.ndarray) -> bytes:
+    """Places and values of the terms that a text has."""
+    used = np.flatnonzero(terms)
+    return used.astype(np.uint16).tobytes() + terms[used].astype(np.float16).tobytes()
 
-    The directions come from a random projection, sharpened by a few passes over the counts.
+
+def _unpacked(packed: list[bytes]) -> np.ndarray:
+    terms = np.zeros((len(packed), _TERMS), dtype=np.float32)
+    for row, data in zip(terms, packed):
+        half = len(data) // 2
+        row[np.frombuffer(data[:half], np.uint16)] = np.frombuffer(data[half:], np.float16)
+    return terms
+
+
+def _latent_space(texts: list[bytes], part: slice) -> tuple[np.ndarray, np.ndarray]:
+    """Rarity weight of each of these terms, and the leading directions of the weighted counts.
+
+    The directions come from a random projection, sharpened by a few passes over the texts in blocks.
     """
-    scale = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = counts * scale
-    found = np.random.default_rng(0).standard_normal((counts.shape[1], 2 * DIMENSIONS)).astype(np.float32)
+    def blocks() -> Iterator[np.ndarray]:
+        return (_unpacked(texts[start:start + _BLOCK])[:, part] for start in range(0, len(texts), _BLOCK))
+
+    scale = np.log((1 + len(texts)) / (1 + sum((block > 0).sum(axis=0) for block in blocks()))).astype(np.float32) + 1
+    found = np.random.default_rng(0).standard_normal((len(scale), 2 * DIMENSIONS)).astype(np.float32)
     for _ in range(4):
-        found = np.linalg.qr(weighted.T @ (weighted @ found))[0]
-    turn = np.linalg.svd(weighted @ found, full_matrices=False)[2]
+        weighted = (block * scale for block in blocks())
+        found = np.linalg.qr(sum(block.T @ (block @ found) for block in weighted))[0]
+    turn = np.linalg.svd(np.vstack([(block * scale) @ found for block in blocks()]), full_matrices=False)[2]
     return scale, (found @ turn.T)[:, :DIMENSIONS].astype(np.float32)
 
 
 def _place(terms: np.ndarray, spaces: list[tuple[np.ndarray, np.ndarray]], word_share: float) -> np.ndarray:
     """Unit vectors whose cosine is that of the style and that of the words, by their shares."""
-    split = SHAPE_BUCKETS + REPEAT_TERMS
-    parts = [_unit((part * scale) @ directions)
-             for part, (scale, directions) in zip((terms[:, :split], terms[:, split:]), spaces)]
-    return np.hstack([parts[0] * np.sqrt(1 - word_share), parts[1] * np.sqrt(word_share)]).astype(np.float32)
+    style, words = (_unit((terms[:, part] * scale) @ directions) for part, (scale, directions) in zip(_PARTS, spaces))
+    return np.hstack([style * np.sqrt(1 - word_share), words * np.sqrt(word_share)]).astype(np.float32)
 
 
 def fit_quality_model(docs: DataFrame, text: str = "text", label: str = "quality", doc_id: str = "doc_id",
@@ -133,15 +150,18 @@ def fit_quality_model(docs: DataFrame, text: str = "text", label: str = "quality
 
     @F.pandas_udf("binary")
     def terms(texts: pd.Series) -> pd.Series:
-        return pd.Series([_terms(value).astype(np.float16).tobytes() for value in texts])
+        return pd.Series([_packed(_terms(value)) for value in texts])
 
     sample = rows.select("id", "label", terms("text").alias("terms")).toPandas().sort_values("id")
-    counts = np.frombuffer(b"".join(sample["terms"]), np.float16).reshape(len(sample), -1).astype(np.float32)
-    labels = sample["label"].to_numpy(dtype=np.float32)
-    split = SHAPE_BUCKETS + REPEAT_TERMS
-    spaces = [_latent_space(counts[:, :split]), _latent_space(counts[:, split:])]
-    models = [QualityModel(spaces, share, _place(counts, spaces, share), labels, float(labels.mean())) for share in WORD_SHARES]
-    return min(models, key=lambda model: np.square(vote(model, model.vectors, among_themselves=True) - labels).mean())
+    texts, labels = sample["terms"].tolist(), sample["label"].to_numpy(dtype=np.float32)
+    spaces = [_latent_space(texts, part) for part in _PARTS]
+
+    def model(share: float) -> QualityModel:
+        vectors = [_place(_unpacked(texts[start:start + _BLOCK]), spaces, share) for start in range(0, len(texts), _BLOCK)]
+        return QualityModel(spaces, share, np.vstack(vectors), labels, float(labels.mean()))
+
+    return min(map(model, WORD_SHARES),
+               key=lambda fit: np.square(vote(fit, fit.vectors, among_themselves=True) - labels).mean())
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

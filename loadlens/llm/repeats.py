@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm.row_keys import with_row_key
+from loadlens.llm.row_keys import ids_are_keys, unused_name, with_row_key
 from loadlens.session import ship_package
 
 BLOCK = 10
@@ -225,11 +225,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     stays whole. Rows without an id come last.
     """
     ship_package(docs.sparkSession)
-    others = [name for name in docs.columns if name not in (text, "n_removed")]
+    key = unused_name(docs, "row_key")
+    if ids_are_keys(docs, doc_id):
+        rows, carried = docs.withColumn(key, F.col(doc_id).cast("long")), {doc_id: F.col("id").cast(docs.schema[doc_id].dataType)}
+    else:
+        rows, carried = with_row_key(docs, key, doc_id, text), {}
+    others = [name for name in docs.columns if name not in (text, "n_removed", *carried)]
     chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
-    keyed = docs.select(F.col(text).alias("text"), *[F.col(name).alias(f"other_{k}") for k, name in enumerate(others)])
-    # One shuffle by key serves the search, the extension and the cutting.
-    keyed = with_row_key(keyed, "id", f"other_{others.index(doc_id)}").repartition("id")
+    # One shuffle by key serves the search, the extension and the cutting, if no other column needs its own.
+    keyed = rows.select(F.col(key).alias("id"), F.col(text).alias("text"),
+                        *[F.col(name).alias(f"other_{k}") for k, name in enumerate(others)]).repartition("id")
     repeats = (repeated_windows(keyed.select("id", "text"), max(64, chars // _BUCKET_CHARS))
                .groupBy("id").agg(F.collect_list("starts").alias("starts")))
 
@@ -240,7 +245,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
         return pd.DataFrame(out, columns=["text", "n_removed"])
 
     found = keyed.join(repeats, "id", "left").withColumn("cut", shortened("text", "starts"))
-    new = {text: F.col("cut.text")} | {name: F.col(f"other_{k}") for k, name in enumerate(others)}
+    new = carried | {text: F.col("cut.text")} | {name: F.col(f"other_{k}") for k, name in enumerate(others)}
     return found.select(*[new[name].alias(name) for name in docs.columns if name in new], "cut.n_removed")
 
 

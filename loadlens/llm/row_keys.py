@@ -9,16 +9,22 @@ from pyspark.sql.types import IntegralType
 from loadlens.sinks.store import write_snapshot
 
 
+def ids_are_keys(docs: DataFrame, doc_id: str = "doc_id") -> bool:
+    """Whether the ids are whole numbers, none of which is null or repeated."""
+    if not isinstance(docs.schema[doc_id].dataType, IntegralType):
+        return False
+    counts = docs.groupBy(doc_id).agg(F.count("*").alias("n"))
+    return counts.filter(F.col(doc_id).isNull() | (F.col("n") > 1)).isEmpty()
+
+
 def with_row_key(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add a BIGINT ``key``, different in every row and rising with the id.
 
-    Whole-number ids serve as they are if none is null or repeated. Otherwise the rows are sorted and
-    numbered in a written table: by id, then by a hash of the text, rows without an id last.
+    Ids that are keys serve as they are. Otherwise the rows are sorted and numbered in a written table: by
+    id, then by a hash of the text, rows without an id last.
     """
-    if isinstance(docs.schema[doc_id].dataType, IntegralType):
-        counts = docs.groupBy(doc_id).agg(F.count("*").alias("n"))
-        if counts.filter(F.col(doc_id).isNull() | (F.col("n") > 1)).isEmpty():
-            return docs.withColumn(key, F.col(doc_id).cast("long"))
+    if ids_are_keys(docs, doc_id):
+        return docs.withColumn(key, F.col(doc_id).cast("long"))
     order = [F.col(doc_id).isNull(), F.col(doc_id), F.xxhash64(text)]
     numbered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
     return write_snapshot(docs.sparkSession, numbered.withColumn(key, F.monotonically_increasing_id()), "numbered")

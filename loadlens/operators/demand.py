@@ -38,7 +38,7 @@ def site_demand(hourly: DataFrame, meters: DataFrame, load: str = "var1") -> Dat
     per_meter = values.groupBy(*keys, "meter_id").agg(F.sum("kw").alias("kwh"))
     energy = per_meter.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_meters"), F.sum("kwh").alias("energy_kwh"))
     joint = values.groupBy(*keys, "hour", "local").agg(F.sum("kw").alias("kw"))
-    highest = joint.groupBy(*keys).agg(F.max("kw").alias("peak_kw"))
-    peak = (joint.join(highest, on=keys).filter(F.col("kw") == F.col("peak_kw"))
-            .groupBy(*keys, "peak_kw").agg(F.min_by("local", "hour").alias("peak_hour")))
+    # The greatest load, and the earliest hour that reaches it.
+    peak = (joint.groupBy(*keys).agg(F.min(F.struct((-F.col("kw")).alias("below"), "hour", "local")).alias("top"))
+            .select(*keys, (-F.col("top.below")).alias("peak_kw"), F.col("top.local").alias("peak_hour")))
     return energy.join(peak, on=keys).select(*keys, "n_meters", "energy_kwh", "peak_kw", "peak_hour")

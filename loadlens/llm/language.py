@@ -12,7 +12,6 @@ the driver.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ GRAM_BITS = 16
 #: Training stops gaining long before this many documents; above it a hash sample of ids is used.
 MAX_TRAINING_DOCUMENTS = 200_000
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _GAIN = 5.0
 
 
@@ -141,7 +139,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     @F.pandas_udf("lang string, score double, ambiguous boolean")
     def identify(texts: pd.Series) -> pd.DataFrame:
         known = shared.value
-        found = np.array([bool(known.languages) and value is not None and bool(_LETTER.search(value))
+        found = np.array([bool(known.languages) and value is not None and any(map(str.isalpha, value))
                           for value in texts], dtype=bool)
         out = pd.DataFrame({"lang": UNDETERMINED, "score": 0.0, "ambiguous": True}, index=range(len(texts)))
         if found.any():

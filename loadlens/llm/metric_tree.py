@@ -144,11 +144,11 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS
     """The k vectors with the largest inner product for each query, its own id left out.
 
     Both tables have ``vec_id`` (BIGINT, unique) and ``vector`` (whole numbers as array<double>); rows
-    with a null vector take no part. Returns query_id, rank (from 1), vec_id and score; ties go to the
+    with a null id or vector take no part. Returns query_id, rank (from 1), vec_id and score; ties go to the
     smaller id. A shorter vector counts as filled up with zeros. Products are exact below 2^53.
     """
     ship_package(vectors.sparkSession)
-    vectors, queries = vectors.filter("vector is not null"), queries.filter("vector is not null")
+    vectors, queries = (table.dropna(subset=["vec_id", "vector"]) for table in (vectors, queries))
     shards = vectors.count() // _SHARD_VECTORS + 1
     dealt = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), F.lit(False).alias("asks"),
                            "vec_id", "vector")

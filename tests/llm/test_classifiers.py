@@ -40,7 +40,7 @@ def test_held_out_texts_get_their_language(spark, model):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    rows = [(1, None), (2, ""), (3, "12 + 3 _ !!"), (4, "the and " * 50_000)]
+    rows = [(1, None), (2, ""), (3, "12 + 3 _ !! ½ ² ① Ⅳ"), (4, "the and " * 50_000)]
     docs = spark.createDataFrame(rows, "language long, text string")  # a clashing name is replaced
     found = [tuple(r["language"]) for r in language.identify_languages(docs, model).collect()]
     assert [f[0] for f in found] == ["und", "und", "und", "en"] and [f[1] for f in found[:3]] == [0.0] * 3

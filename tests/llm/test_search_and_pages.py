@@ -14,7 +14,7 @@ def test_search_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(metric_tree, "_SHARD_VECTORS", 150)
     rng = np.random.default_rng(9)
     vectors = [v.tolist() for v in rng.normal(size=(300, 6)).round(1)] + [[0.5] * 6] * 100
-    rows = list(enumerate(vectors)) + [(900, None), (901, [1.0, None]), (902, [float("nan")]), (903, [float("inf")]), (950, [])]
+    rows = list(enumerate(vectors)) + [(900, None), (901, [1.0, None]), (902, [float("nan")]), (903, [float("inf")]), (950, []), (None, vectors[0])]
     table = (spark.createDataFrame(rows, "vec_id long, v array<float>")
              .select("vec_id", metric_tree.whole_steps("v").alias("vector")))
     got = metric_tree.largest_products(table, table.filter("vec_id % 50 = 0")).collect()

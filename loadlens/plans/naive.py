@@ -6,7 +6,7 @@ apply the retraining gate and show the baselines a refit would write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.functions.columns import is_finite
@@ -85,15 +85,10 @@ class NonFiniteInputError(ValueError):
     """Raised when features or labels hold NULL, NaN or infinite values."""
 
 
-def raise_on_non_finite(counts: DataFrame) -> None:
-    """Raise one error for bad features and one for bad labels when any count is non-zero."""
-    totals = counts.agg(F.coalesce(F.sum("bad_features"), F.lit(0)).alias("f"),
-                        F.coalesce(F.sum("bad_labels"), F.lit(0)).alias("l")).first()
-    messages = []
-    if totals["f"]:
-        messages.append(f"features hold {totals['f']} rows with NULL, NaN or infinite values")
-    if totals["l"]:
-        messages.append(f"labels hold {totals['l']} rows with NULL, NaN or infinite values")
+def raise_on_non_finite(bad_features: int | None, bad_labels: int | None) -> None:
+    """Raise one error that names bad features and bad labels when there are any."""
+    messages = [f"{part} hold {count} rows with NULL, NaN or infinite values"
+                for part, count in (("features", bad_features), ("labels", bad_labels)) if count]
     if messages:
         raise NonFiniteInputError("; ".join(messages))
 
@@ -113,9 +108,10 @@ def check_finite_strict(spark: SparkSession, base_dir: str, out_dir: str | None
     """Write the per-meter, per-split counts of :func:`check_finite` as a snapshot, then raise
     one error for bad features and one for bad labels when any count is non-zero.
 
-    Returns the written counts when everything is finite.
+    The totals are observed while the counts are written, so nothing is read twice. Returns the written counts when everything is finite.
     """
-    counts = write_snapshot(spark, check_finite(spark, base_dir), "finite_checks", out_dir)
-    raise_on_non_finite(counts)
+    totals = Observation()
+    observed = check_finite(spark, base_dir).observe(totals, F.sum("bad_features").alias("features"), F.sum("bad_labels").alias("labels"))
+    counts = write_snapshot(spark, observed, "finite_checks", out_dir)
+    raise_on_non_finite(totals.get["features"], totals.get["labels"])
     return counts
-

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm.row_keys import ids_are_keys, unused_name, with_row_key
+from loadlens.llm.row_keys import ids_are_keys, number_rows, unused_name
 from loadlens.session import ship_package
 
 BLOCK = 10
@@ -229,7 +229,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     if ids_are_keys(docs, doc_id):
         rows, carried = docs.withColumn(key, F.col(doc_id).cast("long")), {doc_id: F.col("id").cast(docs.schema[doc_id].dataType)}
     else:
-        rows, carried = with_row_key(docs, key, doc_id, text), {}
+        rows, carried = number_rows(docs, key, doc_id, text), {}
     others = [name for name in docs.columns if name not in (text, "n_removed", *carried)]
     chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
     # One shuffle by key serves the search, the extension and the cutting, if no other column needs its own.

@@ -20,11 +20,18 @@ def ids_are_keys(docs: DataFrame, doc_id: str = "doc_id") -> bool:
 def with_row_key(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add a BIGINT ``key``, different in every row and rising with the id.
 
-    Ids that are keys serve as they are. Otherwise the rows are sorted and numbered in a written table: by
-    id, then by a hash of the text, rows without an id last.
+    Ids that are keys serve as they are; otherwise the rows are numbered.
     """
     if ids_are_keys(docs, doc_id):
         return docs.withColumn(key, F.col(doc_id).cast("long"))
+    return number_rows(docs, key, doc_id, text)
+
+
+def number_rows(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Sort the rows by id, then by a hash of the text, rows without an id last, and number them as ``key``.
+
+    The result is written, so that a row keeps its number.
+    """
     order = [F.col(doc_id).isNull(), F.col(doc_id), F.xxhash64(text)]
     numbered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
     return write_snapshot(docs.sparkSession, numbered.withColumn(key, F.monotonically_increasing_id()), "numbered")

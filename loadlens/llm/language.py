@@ -28,6 +28,8 @@ GRAM_BITS = 16
 MAX_TRAINING_DOCUMENTS = 200_000
 UNDETERMINED = "und"
 _GAIN = 5.0
+#: Characters whose n-grams are in memory at once.
+_PIECE = 1 << 17
 
 
 @dataclass
@@ -37,14 +39,28 @@ class LanguageModel:
     weights: np.ndarray  # n-gram buckets x bits
 
 
-def gram_buckets(text: str) -> np.ndarray:
-    """Hash buckets of all character 2-grams and 3-grams of the lower-cased text, ends included."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    pairs = codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA6B)
-    triples = pairs[:-1] * np.uint32(0xC2B2AE35) + codes[2:] * np.uint32(0x27D4EB2F)
-    grams = np.concatenate([pairs, triples])
-    grams ^= grams >> np.uint32(15)
-    return (grams * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - GRAM_BITS)
+def gram_buckets(text: str) -> Iterator[np.ndarray]:
+    """Hash buckets of all character 2-grams and 3-grams of the lower-cased text, ends included.
+
+    They come piece by piece, so that a very long text needs little memory.
+    """
+    text = f" {text.lower()} "
+    for start in range(0, len(text) - 1, _PIECE):
+        codes = np.frombuffer(text[start:start + _PIECE + 2].encode("utf-32-le", "surrogatepass"), np.uint32)
+        pairs = codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA6B)
+        triples = pairs[:-1] * np.uint32(0xC2B2AE35) + codes[2:] * np.uint32(0x27D4EB2F)
+        grams = np.concatenate([pairs[:_PIECE], triples])
+        grams ^= grams >> np.uint32(15)
+        yield (grams * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - GRAM_BITS)
+
+
+def bit_margins(text: str, weights: np.ndarray) -> np.ndarray:
+    """Mean weight of the text's n-grams for each bit."""
+    total, count = np.zeros(weights.shape[1]), 0
+    for grams in gram_buckets(text):
+        total += weights[grams].sum(axis=0, dtype=float)
+        count += len(grams)
+    return total / count
 
 
 def codewords(count: int) -> np.ndarray:
@@ -97,12 +113,12 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
 
         for batch in batches:
             for value, language in zip(batch["text"], batch["lang"]):
-                grams = gram_buckets(value)
                 if language not in sums:
                     if len(sums) >= 100:
                         yield table()
                     sums[language] = np.zeros(1 << GRAM_BITS)
-                sums[language] += np.bincount(grams, minlength=1 << GRAM_BITS) / np.sqrt(len(grams))
+                counts = sum(np.bincount(grams, minlength=1 << GRAM_BITS) for grams in gram_buckets(value))
+                sums[language] += counts / np.sqrt(counts.sum())
         if sums:
             yield table()
 
@@ -143,8 +159,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
                           for value in texts], dtype=bool)
         out = pd.DataFrame({"lang": UNDETERMINED, "score": 0.0, "ambiguous": True}, index=range(len(texts)))
         if found.any():
-            margins = np.stack([known.weights[gram_buckets(value)].mean(axis=0)
-                                for value in texts[found]]).astype(float)
+            margins = np.stack([bit_margins(value, known.weights) for value in texts[found]])
             belief = decode(margins, known.codes)
             best = belief.argmax(axis=1)
             top = np.sort(np.pad(belief, ((0, 0), (1, 0))), axis=1)

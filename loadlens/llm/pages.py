@@ -18,8 +18,10 @@ name, unless the element opens with a heading, where the id may come from.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -54,38 +56,64 @@ _VARYING_NAMES = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 _FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 _NAMES = re.compile(r"[^a-z]+")
-#: Node of the outermost article element. It has no parents, so that nothing around it counts against it.
-_ARTICLE = "article"
 #: Ends the name of a node inside an article that its class hints to be furniture.
 _HINT = "?"
+#: The nodes that every page has: the page itself, and its article, which has no parents, so that nothing around
+#: the article counts against it.
+_PAGE, _ARTICLE = 0, 1
+
+
+class _Element(NamedTuple):
+    """An open element of the page."""
+
+    tag: str
+    furniture: bool
+    article: bool  # is or lies inside an article
+    node: int
+    paragraph: int  # place of the paragraph that a new block ends, 0 if there is none
 
 
 class _Page(HTMLParser):
-    """Collects the page's blocks of text, each with the nodes of the style tree around it."""
+    """Collects the page's blocks of text, each with its node of the style tree.
+
+    Nodes are numbered, parents first, and know only their parent, so that memory grows with the page
+    and not with its depth.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Open elements: (tag, furniture, inside an article, node path)
-        self.open: list[tuple[str, bool, bool, tuple[str, ...]]] = [("", False, False, ())]
-        self.blocks: list[tuple[bool, bool, tuple[str, ...], list[str]]] = []
+        self.parents = [_PAGE, _ARTICLE]
+        self.names = ["page", "article"]  # a digest of the names from the top down to the node
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.open = [_Element("", False, False, _PAGE, 0)]
+        self.open_tags: Counter[str] = Counter()
+        self.blocks: list[tuple[bool, bool, int, list[str]]] = []
         self.new_block = True
         # The open element that only its id calls furniture, until its first text
-        self.by_id: tuple[str, bool, bool, tuple[str, ...]] | None = None
+        self.by_id: _Element | None = None
+
+    def _node(self, parent: int, name: str) -> int:
+        number = self.numbers.setdefault((parent, name), len(self.names))
+        if number == len(self.names):
+            self.parents.append(parent)
+            digest = xxhash.xxh3_128_hexdigest(f"{self.names[parent]}>{name}".encode("utf-8", "surrogatepass"))
+            self.names.append(digest + name[-1:] if name.endswith(_HINT) else digest)
+        return number
+
+    def _close_from(self, place: int) -> None:
+        self.open_tags.subtract(element.tag for element in self.open[place:])
+        del self.open[place:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self.new_block = True
-            for at in range(len(self.open) - 1, 0, -1):  # a new block ends an open paragraph
-                if self.open[at][0] in _CONTAINERS:
-                    break
-                if self.open[at][0] == "p":
-                    del self.open[at:]
-                    break
+            if self.open[-1].paragraph:
+                self._close_from(self.open[-1].paragraph)
         if tag in _VOID:
             return
         if tag in _HEADINGS and self.open[-1] is self.by_id:  # the id comes from the heading
-            self.open[-1] = (self.by_id[0], False, *self.by_id[2:])
-        _, furniture, article, path = self.open[-1]
+            self.open[-1] = self.by_id._replace(furniture=False)
+        _, furniture, article, node, paragraph = self.open[-1]
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}".lower()
         marked = not article and (tag in ("article", "main") or given.get("role") in ("article", "main"))
@@ -99,43 +127,54 @@ class _Page(HTMLParser):
                 hinted = not (named or _FURNITURE_NAMES.isdisjoint(words))
                 by_id = (given.get("id") or "").lower() in _VARYING_NAMES
         if marked:
-            article, path = True, (_ARTICLE,)
+            article, node = True, _ARTICLE
         elif tag in _CONTAINERS or hinted or tag == "p" and given.get("class"):
-            path = (*path, f"{path[-1] if path else ''}>{tag}.{'.'.join(filter(None, _NAMES.split(names)))}"
-                           f"{_HINT if hinted else ''}")
+            node = self._node(node, f"{tag}.{'.'.join(filter(None, _NAMES.split(names)))}{_HINT if hinted else ''}")
         furniture = (furniture or tag in _FURNITURE or tag == "header" and not article
                      or named or tag not in ("html", "body", "article", "main")
                      and (given.get("role") or "") in _FURNITURE_ROLES)
-        self.open.append((tag, furniture or by_id, article, path))
+        if tag == "p":
+            paragraph = len(self.open)
+        elif tag in _CONTAINERS:
+            paragraph = 0
+        self.open.append(_Element(tag, furniture or by_id, article, node, paragraph))
+        self.open_tags[tag] += 1
         if by_id and not furniture:
             self.by_id = self.open[-1]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self.new_block = True
+        if not self.open_tags[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
+            if self.open[at].tag == tag:
+                self._close_from(at)
                 break
-            if tag in _INLINE and self.open[at][0] not in _INLINE:
+            if tag in _INLINE and self.open[at].tag not in _INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
         if self.new_block:
-            self.blocks.append((*self.open[-1][1:], []))
+            _, furniture, article, node, _ = self.open[-1]
+            self.blocks.append((furniture, article, node, []))
             self.new_block = False
         self.blocks[-1][3].append(data)
         if not data.isspace():
             self.by_id = None
 
+    def content(self) -> list[tuple[bool, int, str]]:
+        """(in an article, node, text) of each block with text that is no furniture, in page order."""
+        blocks = ((article, node, " ".join("".join(parts).split()))
+                  for furniture, article, node, parts in self.blocks if not furniture)
+        return [block for block in blocks if block[2]]
+
 
-def page_blocks(html: str) -> list[tuple[bool, bool, tuple[str, ...], str]]:
-    """(furniture, in an article, node paths, text) of each block with text, in page order."""
+def _parsed(html: str) -> _Page:
     page = _Page()
     page.feed(html)
     page.close()
-    blocks = ((*block[:3], " ".join("".join(block[3]).split())) for block in page.blocks)
-    return [block for block in blocks if block[3]]
+    return page
 
 
 def main_text(html: str, unimportant: frozenset[str] = frozenset(), important: frozenset[str] = frozenset()) -> str:
@@ -144,17 +183,42 @@ def main_text(html: str, unimportant: frozenset[str] = frozenset(), important: f
     Nodes that their class hints to be furniture are left out too, unless they are among the important ones.
     If the page marks its article, only that counts; an article of nothing but such nodes stays whole.
     """
-    content = [block for block in page_blocks(html) if not block[0]]
-    articles = [block for block in content if block[1]]
-    kept = [block for block in articles or content if unimportant.isdisjoint(block[2])
-            and all(node in important for node in block[2] if node.endswith(_HINT))]
-    return " ".join(block[3] for block in kept or articles)
+    page = _parsed(html)
+    removed: list[bool] = []
+    for node, name in enumerate(page.names):
+        removed.append(node > _ARTICLE and removed[page.parents[node]] or name in unimportant
+                       or name.endswith(_HINT) and name not in important)
+    content = page.content()
+    articles = [block for block in content if block[0]]
+    kept = [text for _, node, text in articles or content if not removed[node]]
+    return " ".join(kept or [text for _, _, text in articles])
 
 
 def _digest(texts: list[str]) -> int:
     return xxhash.xxh64_intdigest("\n".join(texts).encode("utf-8", "surrogatepass")) >> 1
 
 
+def node_contents(html: str) -> list[tuple[str, int, int]]:
+    """(node, page digest, content digest) of every node with content.
+
+    A node's content is the sum of its texts' hashes, so children add theirs to the parent's. The page
+    digest covers the article for nodes inside it, and the whole page for others.
+    """
+    page = _parsed(html)
+    content = page.content()
+    said = [0] * len(page.names)
+    inside = [False, True] + [False] * (len(page.names) - 2)
+    for _, node, text in content:
+        said[node] += xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) | 1
+    for node in range(_ARTICLE + 1, len(said)):
+        inside[node] = inside[page.parents[node]]
+    for node in range(len(said) - 1, _ARTICLE, -1):
+        said[page.parents[node]] += said[node]
+    whole, article = _digest([text for _, _, text in content]), _digest([block[2] for block in content if block[0]])
+    return [(page.names[node], article if inside[node] else whole, said[node] % (1 << 63))
+            for node in range(_ARTICLE + 1, len(said)) if said[node]]
+
+
 def style_tree(pages: DataFrame) -> DataFrame:
     """(host, node, pages, importance) for the nodes outside and inside articles; ``pages`` has host and html.
 
@@ -164,18 +228,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """
     def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for host, html in zip(batch["host"], batch["html"]):
-                said: dict[str, list[str]] = {}
-                content = [block for block in page_blocks(html) if not block[0]]
-                for _, _, path, text in content:
-                    for node in path:
-                        if node != _ARTICLE:
-                            said.setdefault(node, []).append(text)
-                if said:
-                    whole, inside = _digest([b[3] for b in content]), _digest([b[3] for b in content if b[1]])
-                    rows += [(host, node, inside if node.startswith(_ARTICLE) else whole, _digest(texts))
-                             for node, texts in said.items()]
+            rows = [(host, *found) for host, html in zip(batch["host"], batch["html"]) for found in node_contents(html)]
             yield pd.DataFrame(rows, columns=["host", "node", "page", "content"])
 
     counted = (pages.filter("host is not null and html is not null")

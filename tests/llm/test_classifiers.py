@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -39,6 +41,35 @@ def test_held_out_texts_get_their_language(spark, model):
     assert all(r["language"]["lang"] == r["truth"] and 0 <= r["language"]["score"] <= 1 for r in out.collect())
 
 
+def test_margins_of_long_texts_come_piece_by_piece(monkeypatch):
+    weights = np.random.default_rng(3).normal(size=(1 << language.GRAM_BITS, 3)).astype(np.float32)
+    for text in ("", "a", "Ab", "one two three four five", "x" * 64):
+        monkeypatch.setattr(language, "_PIECE", 1 << 17)
+        whole = language.bit_margins(text, weights)
+        for piece in (1, 2, 5, 64):
+            monkeypatch.setattr(language, "_PIECE", piece)
+            assert language.bit_margins(text, weights) == pytest.approx(whole)
+    monkeypatch.undo()
+    text = "the and " * 2_500_000
+    tracemalloc.start()
+    try:
+        language.bit_margins(text, weights)
+        assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_nearest_codeword_wins():
+    codes = language.codewords(5)
+    for row, code in enumerate(codes):
+        margins = code * 0.5
+        margins[row] *= -0.2  # one weakly wrong bit is corrected
+        loss = [sum(np.log1p(np.exp(-5.0 * margin * bit)) for margin, bit in zip(margins, other)) for other in codes]
+        want = np.exp(-np.array(loss)) / np.exp(-np.array(loss)).sum()
+        belief = language.decode(margins[None], codes)[0]
+        assert belief == pytest.approx(want) and belief.argmax() == row
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = [(1, None), (2, ""), (3, "12 + 3 _ !! ½ ² ① Ⅳ"), (4, "the and " * 50_000)]
     docs = spark.createDataFrame(rows, "language long, text string")  # a clashing name is replaced

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import tracemalloc
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -117,3 +121,27 @@ def test_names_taken_from_headings_keep_their_text(spark):
     rows = [(k, f"http://a.example/{k}", page.format(k=k)) for k in range(12)]
     out = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert sorted(r["text"] for r in out) == sorted((kept + " Mind step {k}.").format(k=k) for k in range(12))
+
+
+def test_importance_is_the_entropy_of_what_a_node_says(spark):
+    # Pages made up for this test.
+    says = ["a", "a", "b", "a", "c", "b"]
+    rows = [("h", f"<div class='x'>{word}<ul>same</ul></div><p>{k}</p>") for k, word in enumerate(says)]
+    tree = {r["node"]: r for r in pages.style_tree(spark.createDataFrame(rows, "host string, html string")).collect()}
+    shares = [n / len(says) for n in Counter(says).values()]
+    want = [0.0, -sum(share * math.log(share) for share in shares) / math.log(len(says))]
+    assert sorted(r["importance"] for r in tree.values()) == pytest.approx(want, abs=1e-9)
+    assert {r["pages"] for r in tree.values()} == {len(says)}
+
+
+@pytest.mark.parametrize("element", ["<div>", "<li>", "<span>", "<p class='a'>", "<div class='menu'>"])
+def test_deep_pages_need_little_memory(element):
+    page = f"<article>{(element + 'x ') * 50_000}"
+    tracemalloc.start()
+    try:
+        pages.node_contents(page)
+        text = pages.main_text(page)
+        assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()
+    assert text.count("x") == 50_000 or "menu" in element

@@ -237,26 +237,36 @@ def validation_curve(metrics: DataFrame, key: str = "val_loss") -> DataFrame:
             .select("run_id", "step", F.col("_v.value").alias("value")))
 
 
-def early_stopping(curve: DataFrame, patience: int = 10) -> DataFrame:
+def early_stopping(curve: DataFrame, patience: int = 10, range_steps: int = 4096) -> DataFrame:
     """Best epoch, its loss and where ``patience`` epochs without improvement would stop.
 
-    An epoch improves when its value is strictly below every earlier one (NaN never does). The
-    window is per run over its logged epochs, a number bounded by the training budget.
+    An epoch improves when its value is strictly below every earlier one (NaN never does). Long runs are
+    cut into ranges of ``range_steps`` steps, which are ordered side by side; what a range needs to know of
+    the earlier ones comes from one row per range.
     """
-    w = Window.partitionBy("run_id").orderBy("step")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    v = F.col("value")
-    c = curve.withColumn("_pos", F.row_number().over(w)).withColumn(
-        "_prev_min", F.min(F.when(~F.isnan(v), v)).over(earlier))
-    c = c.withColumn("_imp", ~F.isnan(v) & (F.col("_prev_min").isNull() | (v < F.col("_prev_min"))))
-    c = c.withColumn("_last_imp", F.coalesce(F.max(F.when(F.col("_imp"), F.col("_pos"))).over(upto), F.lit(0)))
-    return c.groupBy("run_id").agg(
+    step_range = Window.partitionBy("run_id", "_range").orderBy("step")
+    earlier = step_range.rowsBetween(Window.unboundedPreceding, -1)
+    upto = step_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_ranges = Window.partitionBy("run_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.when(~F.isnan("value"), F.col("value"))
+
+    c = curve.withColumn("_range", F.floor(F.col("step") / range_steps))
+    before = (c.groupBy("run_id", "_range").agg(F.min(known).alias("_min"), F.count(F.lit(1)).alias("_n"))
+              .select("run_id", "_range", F.min("_min").over(earlier_ranges).alias("_low"),
+                      F.coalesce(F.sum("_n").over(earlier_ranges), F.lit(0)).alias("_done")))
+    c = (c.withColumn("_place", F.row_number().over(step_range)).withColumn("_near", F.min(known).over(earlier))
+         .join(before, on=["run_id", "_range"]).withColumn("_pos", F.col("_done") + F.col("_place")))
+    lowest = F.least("_low", "_near")
+    c = c.withColumn("_imp", F.when(known.isNotNull() & (lowest.isNull() | (known < lowest)), F.col("_pos")))
+    last = (c.groupBy("run_id", "_range").agg(F.max("_imp").alias("_last"))
+            .select("run_id", "_range", F.max("_last").over(earlier_ranges).alias("_last")))
+    since = F.col("_pos") - F.greatest(F.lit(0), "_last", "_recent")
+    return (c.withColumn("_recent", F.max("_imp").over(upto)).join(last, on=["run_id", "_range"]).groupBy("run_id").agg(
         F.count(F.lit(1)).cast("long").alias("epochs_logged"),
-        F.max(F.when(F.col("_imp"), F.struct(F.col("_pos"), F.col("step"), v))).alias("_best"),
-        F.min(F.when(F.col("_pos") - F.col("_last_imp") >= patience, F.col("step"))).alias("stopped_epoch"),
-    ).select("run_id", "epochs_logged", F.col("_best.step").alias("best_epoch"),
-             F.col("_best.value").alias("best_val_loss"), "stopped_epoch")
+        F.max(F.when(F.col("_imp").isNotNull(), F.struct("_pos", "step", "value"))).alias("_best"),
+        F.min(F.when(since >= patience, F.col("step"))).alias("stopped_epoch"))
+        .select("run_id", "epochs_logged", F.col("_best.step").alias("best_epoch"),
+                F.col("_best.value").alias("best_val_loss"), "stopped_epoch"))
 
 
 def experiment_leaderboard(runs: DataFrame, latest: DataFrame, metric: str = "accuracy") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +105,23 @@ def test_ensure_experiments_is_idempotent(spark):
     again, created_again = hist.ensure_experiments(exps.unionByName(created), names, 456)
     assert created_again.count() == 0
     assert {r["name"]: r["experiment_id"] for r in again.collect()} == {k: v["experiment_id"] for k, v in got.items()}
+
+
+@pytest.mark.parametrize("range_steps", [1, 7, 64, 4096])
+def test_early_stopping_over_step_ranges(spark, range_steps):
+    rng = np.random.default_rng(4)
+    curves = {"noise": rng.normal(size=200), "falling": -np.arange(90.0), "rising": np.arange(40.0), "flat": np.ones(10),
+              "short": np.ones(11), "gaps": np.where(rng.random(120) < 0.5, np.nan, rng.normal(size=120)), "nan": np.full(30, np.nan)}
+    steps = {run: np.sort(rng.choice(1000, len(values), replace=False)) - 50 for run, values in curves.items()}
+    rows = [(run, int(step), float(value)) for run in curves for step, value in zip(steps[run], curves[run])]
+    got = hist.early_stopping(spark.createDataFrame(rows, "run_id string, step long, value double"), 10, range_steps).collect()
+    for r in got:
+        best, waited, stopped = None, 0, None
+        for step, value in zip(steps[r["run_id"]], curves[r["run_id"]]):
+            better = not np.isnan(value) and (best is None or value < best[1])
+            best, waited = ((step, value), 0) if better else (best, waited + 1)
+            if waited == 10 and stopped is None:
+                stopped = step
+        assert (r["best_epoch"], r["best_val_loss"]) == (best or (None, None)) and r["stopped_epoch"] == stopped
+        assert r["epochs_logged"] == len(curves[r["run_id"]])
+    assert len(got) == len(curves)

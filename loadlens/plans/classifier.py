@@ -25,7 +25,7 @@ from loadlens.operators.splits import exact_folds, exact_random_split, multiset_
 from loadlens.plans.history import CLASSIFIER_BASE
 from loadlens.sinks.store import write_snapshot
 from loadlens.sinks.tracking import TrackingStore
-from loadlens.sources.tables import SCHEMAS, read_table
+from loadlens.sources.tables import SCHEMAS, read_table, table_path
 
 EXPERIMENT_NAME = "Random Forest Classifier"
 NUM_TREES = 80
@@ -67,7 +67,10 @@ def dataset_columns():
 
 def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per split: rows, cells, column specs and an order-independent digest of the feature rows."""
-    rows = split_samples(spark, base_dir)
+    return split_profile(split_samples(spark, base_dir))
+
+
+def split_profile(rows: DataFrame) -> DataFrame:
     counts = rows.groupBy("split").agg(F.count(F.lit(1)).cast("long").alias("num_rows"))
     digests = multiset_digest(rows, rf.FEATURES, ["split"])
     return counts.join(digests, on="split").select(
@@ -143,17 +146,31 @@ def save_run_model(spark: SparkSession, store: TrackingStore, model, experiment_
     rf.save_model(model, location)
     row = [(model_id, experiment_id, run_id, name, 2, location, None, signature_json(rf.FEATURES), stamp, stamp)]
     df = spark.createDataFrame(row, SCHEMAS["models"])
-    store.append("models", df)
+    with store.together():
+        store.append("models", df)
+        store.append("run_outputs", spark.createDataFrame([(run_id, model_id, 0)], SCHEMAS["run_outputs"]))
     return df
 
 
+def record_datasets(spark: SparkSession, store: TrackingStore, rows: DataFrame, run_id: str, source: str) -> None:
+    """Name the run's training and test rows as its inputs; equal rows are the same dataset in every run."""
+    profile = split_profile(rows).select(
+        F.md5(F.concat(F.lit("samples/"), "digest")).alias("dataset_id"), F.lit("samples").alias("name"), "digest", "num_rows",
+        "num_elements", "columns", F.lit(source).alias("source"), F.lit("parquet").alias("source_type"),
+        F.when(F.col("split") == "train", "train").otherwise("eval").alias("context"), F.lit(run_id).alias("run_id"))
+    profile = write_snapshot(spark, profile, "run_datasets")
+    known = store.table("run_datasets").select("dataset_id")
+    store.append("run_datasets", profile.dropDuplicates(["dataset_id"]).join(known, "dataset_id", "left_anti"))
+    store.append("run_inputs", profile)
+
+
 def classifier_experiment(spark: SparkSession, base_dir: str, store: TrackingStore | None = None,
                           run_id: str | None = None, now_ms: int | None = None) -> DataFrame:
     """Pick the next versioned run name, split, fit, score the test rows and record everything.
 
     Records: the experiment (created if missing), the run with params version and n_estimators
-    and its name tag, the four scores in the metric log, the confusion counts under the run's
-    artifact location and the fitted model under the run as 'model'.
+    and its name tag, its training and test rows as datasets, the four scores in the metric log, the
+    confusion counts under the run's artifact location and the fitted model under the run as 'model'.
     """
     store = store or TrackingStore(spark, base_dir=base_dir)
     stamp = now_ms if now_ms is not None else int(time.time() * 1000)
@@ -181,17 +198,19 @@ def classifier_experiment(spark: SparkSession, base_dir: str, store: TrackingSto
                                 F.count_if(F.col("split") == "test").alias("te")).first()
 
     run = [(run_id, experiment_id, run_name, None, "loadlens", 3, 4, "active", artifacts, stamp, int(time.time() * 1000))]
-    store.append("runs", spark.createDataFrame(run, SCHEMAS["runs"]))
-    store.append("run_params", spark.createDataFrame(
-        [("run", run_id, "version", str(version)), ("run", run_id, "n_estimators", str(NUM_TREES))],
-        SCHEMAS["run_params"]))
-    store.append("run_tags", spark.createDataFrame([("run", run_id, hist.RUN_NAME_TAG, run_name)],
-                                                   SCHEMAS["run_tags"]))
-    metric_rows = [("run", run_id, run_id, key, float(scores[col]), stamp, 0, None, None)
-                   for key, col in [("accuracy", "accuracy"), ("precision", "precision"), ("recall", "recall"),
-                                    ("f1_score", "f1")]]
-    store.append("run_metrics", spark.createDataFrame(metric_rows, SCHEMAS["run_metrics"]))
-    save_run_model(spark, store, model, experiment_id, run_id, MODEL_NAME, stamp)
+    with store.together():
+        store.append("runs", spark.createDataFrame(run, SCHEMAS["runs"]))
+        store.append("run_params", spark.createDataFrame(
+            [("run", run_id, "version", str(version)), ("run", run_id, "n_estimators", str(NUM_TREES))],
+            SCHEMAS["run_params"]))
+        store.append("run_tags", spark.createDataFrame([("run", run_id, hist.RUN_NAME_TAG, run_name)],
+                                                       SCHEMAS["run_tags"]))
+        metric_rows = [("run", run_id, run_id, key, float(scores[col]), stamp, 0, None, None)
+                       for key, col in [("accuracy", "accuracy"), ("precision", "precision"), ("recall", "recall"),
+                                        ("f1_score", "f1")]]
+        store.append("run_metrics", spark.createDataFrame(metric_rows, SCHEMAS["run_metrics"]))
+        record_datasets(spark, store, rows, run_id, table_path(base_dir, "samples"))
+        save_run_model(spark, store, model, experiment_id, run_id, MODEL_NAME, stamp)
 
     out = [(experiment_id, run_name, int(counts["tr"]), int(counts["te"]), float(scores["accuracy"]),
             float(scores["precision"]), float(scores["recall"]), float(scores["f1"]))]
@@ -271,18 +290,19 @@ def tune_classifier(spark: SparkSession, base_dir: str, tree_counts: tuple[int,
 
     runs = {s["n_estimators"]: uuid.uuid4().hex for s in scores}
     ended = int(time.time() * 1000)
-    store.append("runs", spark.createDataFrame(
-        [(run, "0", f"{CLASSIFIER_BASE} with {trees} trees", None, "loadlens", 3, 4, "active",
-          store.artifact_dir("0", run), stamp, ended) for trees, run in runs.items()], SCHEMAS["runs"]))
-    store.append("run_params", spark.createDataFrame(
-        [("run", run, "n_estimators", str(trees)) for trees, run in runs.items()], SCHEMAS["run_params"]))
-    named = {"accuracy": "accuracy", "precision": "precision", "recall": "recall", "f1_score": "f1"}
-    store.append("run_metrics", spark.createDataFrame(
-        [("run", runs[s["n_estimators"]], runs[s["n_estimators"]], key, float(s[column]), stamp, 0, None, None)
-         for s in scores for key, column in named.items()], SCHEMAS["run_metrics"]))
-    if scores:
-        best = scores[0]["n_estimators"]
-        save_run_model(spark, store, rf.fit_forest(rows, best, SEED), "0", runs[best], MODEL_NAME, stamp)
+    with store.together():
+        store.append("runs", spark.createDataFrame(
+            [(run, "0", f"{CLASSIFIER_BASE} with {trees} trees", None, "loadlens", 3, 4, "active",
+              store.artifact_dir("0", run), stamp, ended) for trees, run in runs.items()], SCHEMAS["runs"]))
+        store.append("run_params", spark.createDataFrame(
+            [("run", run, "n_estimators", str(trees)) for trees, run in runs.items()], SCHEMAS["run_params"]))
+        named = {"accuracy": "accuracy", "precision": "precision", "recall": "recall", "f1_score": "f1"}
+        store.append("run_metrics", spark.createDataFrame(
+            [("run", runs[s["n_estimators"]], runs[s["n_estimators"]], key, float(s[column]), stamp, 0, None, None)
+             for s in scores for key, column in named.items()], SCHEMAS["run_metrics"]))
+        if scores:
+            best = scores[0]["n_estimators"]
+            save_run_model(spark, store, rf.fit_forest(rows, best, SEED), "0", runs[best], MODEL_NAME, stamp)
     return spark.createDataFrame(
         [(s["n_estimators"], s["n"], *[float(s[column]) for column in named.values()], s is scores[0]) for s in scores],
         "n_estimators int, n bigint, accuracy double, precision double, recall double, f1_score double, selected boolean")

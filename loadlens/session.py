@@ -70,6 +70,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in ``folder``; none if it does not exist."""
+    if not path_exists(spark, folder):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [file.getPath().getName() for file in found]
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and host that Spark would read it from, and no slash at its end."""
     jvm = spark.sparkContext._jvm

@@ -15,11 +15,11 @@ def write_runs(results: DataFrame, store: TrackingStore) -> DataFrame:
     ``results`` carries the runs columns plus ``params`` and ``tags`` maps (string to string).
     Returns the runs as written, with how many params and tags each received.
     """
-    batch = store.append("runs", results.select(*RUNS.fieldNames()))
-    for table, column in (("run_params", "params"), ("run_tags", "tags")):
-        kv = results.select("run_id", F.explode_outer(column).alias("key", "value")).filter(F.col("key").isNotNull())
-        store.append(table, kv.select(F.lit("run").alias("owner_type"), F.col("run_id").alias("owner_id"), "key", "value"),
-                     batch=batch.rsplit("=", 1)[-1])
+    with store.together():
+        batch = store.append("runs", results.select(*RUNS.fieldNames()))
+        for table, column in (("run_params", "params"), ("run_tags", "tags")):
+            kv = results.select("run_id", F.explode_outer(column).alias("key", "value")).filter(F.col("key").isNotNull())
+            store.append(table, kv.select(F.lit("run").alias("owner_type"), F.col("run_id").alias("owner_id"), "key", "value"))
     runs = store.spark.read.schema(RUNS).parquet(batch)
     counts = [store.added(t).groupBy(F.col("owner_id").alias("run_id")).agg(F.count(F.lit(1)).alias(f"n_{c}"))
               for t, c in (("run_params", "params"), ("run_tags", "tags"))]

@@ -18,7 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.llm.folds import held_out
@@ -35,7 +35,8 @@ NEIGHBOURS = 15
 #: Most labelled documents to keep as voters; above it a hash sample of ids is used.
 MAX_LABELLED_DOCUMENTS = 8192
 ACCEPTED = 0.7
-_BLOCK = 512
+#: Texts that are compared with all labelled ones at once.
+_BLOCK = 128
 _TERMS = SHAPE_BUCKETS + REPEAT_TERMS + WORD_BUCKETS
 _PARTS = slice(SHAPE_BUCKETS + REPEAT_TERMS), slice(SHAPE_BUCKETS + REPEAT_TERMS, _TERMS)
 
@@ -185,15 +186,8 @@ def vote(model: QualityModel, vectors: np.ndarray, among_themselves: bool = Fals
     return out
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text") -> DataFrame:
-    """Add ``quality_score`` (0 to 1), how likely the whole text has label 1.
-
-    Null texts and texts without a word get the share of label 1 among the labelled rows, and so
-    does every text (0.5) if there is no model. An input column of that name is replaced.
-    """
+def _scores(docs: DataFrame, model: QualityModel, text: str) -> Column:
     ship_package(docs.sparkSession)
-    if model is None:
-        return docs.withColumn("quality_score", F.lit(0.5))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -207,7 +201,16 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text
                 scores[start:start + _BLOCK] = np.where(terms.any(axis=1), found, known.prior)
             yield pd.Series(np.clip(scores, 0, 1))
 
-    return docs.withColumn("quality_score", score(F.col(text)))
+    return score(F.col(text))
+
+
+def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text") -> DataFrame:
+    """Add ``quality_score`` (0 to 1), how likely the whole text has label 1.
+
+    Null texts and texts without a word get the share of label 1 among the labelled rows, and so
+    does every text (0.5) if there is no model. An input column of that name is replaced.
+    """
+    return docs.withColumn("quality_score", F.lit(0.5) if model is None else _scores(docs, model, text))
 
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +234,4 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     Without labelled examples to learn from, all documents are kept.
     """
     model = fit_quality_model(_labelled(spark, tables_dir))
-    if model is None:
-        return docs
-    scored = score_quality(docs.select(F.struct("*").alias("row"), "text"), model)
-    return scored.filter(F.col("quality_score") >= ACCEPTED).select("row.*")
+    return docs if model is None else docs.filter(_scores(docs, model, "text") >= ACCEPTED)

@@ -90,7 +90,7 @@ def block_hits(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[
     counts = np.diff(np.append(begin, len(order)))
     indexed = starts[order] % BLOCK == 0
     hit = np.repeat((counts > 1) & np.logical_or.reduceat(indexed, begin), counts)
-    first = np.minimum.reduceat(np.where(indexed, np.arange(len(order)), len(order)), begin)
+    first = np.minimum.reduceat(np.where(indexed, np.arange(len(order), dtype=np.int32), np.int32(len(order))), begin)
     onward = ~hit
     onward[first[(first < len(order)) & (counts > 1)]] = True
     return order[hit], order[onward]
@@ -100,8 +100,9 @@ def window_repeats(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tu
     """Which entries have an earlier equal one, and which are the earliest and travel on."""
     order, begin = _groups(keys, docs, starts)
     counts = np.diff(np.append(begin, len(order)))
-    later = ((docs[order] != np.repeat(docs[order][begin], counts))
-             | (starts[order] != np.repeat(starts[order][begin], counts)))
+    later = np.zeros(len(order), dtype=bool)
+    for values in (docs[order], starts[order]):
+        later |= values != np.repeat(values[begin], counts)
     return order[later], order[~later]
 
 
@@ -133,11 +134,12 @@ def _by_document(docs: np.ndarray, starts: np.ndarray) -> list[tuple[int, bytes]
 
 
 def _pack(parts: list[tuple], judge: Callable, buckets: int, kind: type) -> pd.DataFrame:
-    """Settle a chunk of (keys, second hashes, doc id, starts) and pack the rest by bucket."""
+    """Settle a chunk of (keys, second hashes, doc id, starts) and pack the rest by bucket; empties ``parts``."""
     keys = np.concatenate([part[0] for part in parts])
     bucket = (np.concatenate([part[1] for part in parts]) % np.uint64(buckets)).astype(np.int32)
     docs = np.repeat(np.array([part[2] for part in parts], np.int64), [len(part[0]) for part in parts])
-    starts = np.concatenate([part[3] for part in parts]).astype(np.int32)
+    starts = np.concatenate([part[3] for part in parts]).astype(np.int32, copy=False)
+    parts.clear()  # the search needs the room
     found, onward = judge(keys, docs, starts)
     rows = [(int(docs[found[0]] % buckets), True, b"", _planes(docs[found]), _planes(starts[found]))] if len(found) else []
     onward = np.sort(onward)
@@ -179,7 +181,7 @@ def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
             for batch in batches:
                 for doc, text in _usable(batch, "id", "text"):
                     if hashes := window_hashes(text):
-                        yield hashes[0], hashes[1], doc, np.arange(len(hashes[0]))
+                        yield hashes[0], hashes[1], doc, np.arange(len(hashes[0]), dtype=np.int32)
         return _packed(parts(), block_hits, buckets, np.uint32)
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -192,7 +194,7 @@ def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
                     np.add.at(near, np.maximum(at - BLOCK, 0), 1)
                     np.add.at(near, at + 1, -1)
                     starts = np.flatnonzero(np.cumsum(near)[:len(hashes[2])])
-                    yield hashes[2][starts], hashes[3][starts], doc, starts
+                    yield hashes[2][starts], hashes[3][starts], doc, starts.astype(np.int32)
         return _packed(parts(), window_repeats, buckets, np.uint64)
 
     hits = (_exchange(docs.mapInPandas(probe, _PACKED), block_hits, np.uint32)

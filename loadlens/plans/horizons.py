@@ -66,7 +66,8 @@ def forecast_next_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     or test rows are left out. The fitted forecasters are stored, and all results come from them as stored.
     """
     hourly = write_snapshot(spark, hourly_means(spark, base_dir), "hourly_means")
-    rows = write_snapshot(spark, horizon_rows(hourly), "horizon_rows")
+    # Framed anew for each use: a stored copy would hold every hourly mean about 900 times.
+    rows = horizon_rows(hourly)
     counts = rows.groupBy("meter_id", "horizon").agg(F.count_if(F.col("split") == "train").alias("n_train"),
                                                      F.count_if(F.col("split") == "test").alias("n_test"))
     # The forecaster stops early on the rows that it is told to test on.

@@ -45,3 +45,12 @@ def test_next_hours_are_forecast(spark, monkeypatch):
         assert r["hour"] == START + timedelta(hours=hour) and (r["n_train"], r["n_test"]) == (282, 95)
         assert r["prediction"] == pytest.approx(np.sin(hour / 24 * 2 * np.pi) + 2, abs=0.5)
     assert out[6]["rmse"] < out[6]["naive_rmse"]
+
+
+def test_lagged_rows_are_not_stored(spark, monkeypatch):
+    """Each hour's means occur in some 30 lagged rows per horizon, so only the means themselves are stored."""
+    stored, write = {}, horizons.write_snapshot
+    monkeypatch.setattr(horizons, "write_snapshot", lambda s, df, kind: stored.setdefault(kind, write(s, df, kind)))
+    monkeypatch.setattr(horizons, "hourly_means", lambda *_: _hourly(spark, 79))
+    assert horizons.forecast_next_hours(spark, "").count() == 6
+    assert sum(df.count() for df in stored.values()) == 79 + 6

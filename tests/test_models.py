@@ -146,3 +146,10 @@ def test_folds_are_even_and_do_not_depend_on_row_order(spark):
     assert sorted(sizes) == [20, 20, 21, 21, 21]
     again = exact_folds(ids.repartition(7).orderBy("sample_id", ascending=False), "sample_id", 5)
     assert folds.exceptAll(again).isEmpty()
+
+
+def test_meters_are_dealt_to_more_tasks_than_cores(spark):
+    """Training times differ much between meters; with a task per core the slowest one would decide."""
+    df = spark.createDataFrame([("m", 1, "train", 0.5, 1.0)], "meter_id string, h long, split string, f double, y double")
+    fits = fc.fit_forecasters(df.withColumn("hour", F.timestamp_seconds("h").cast("timestamp_ntz")), ["f"], "y")
+    assert fits.rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism

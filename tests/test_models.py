@@ -148,6 +148,18 @@ def test_folds_are_even_and_do_not_depend_on_row_order(spark):
     assert folds.exceptAll(again).isEmpty()
 
 
+def test_tuning_lets_forests_go_once_their_fold_is_predicted(spark, sf001, monkeypatch):
+    plans, count = [], classifier.cls.confusion_counts
+
+    def counted(rows, keys):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return count(rows, keys)
+
+    monkeypatch.setattr(classifier.cls, "confusion_counts", counted)
+    classifier.tune_classifier(spark, sf001, tree_counts=(2,), folds=2, store=TrackingStore(spark, base_dir=sf001))
+    assert plans and not any("UDF" in plan for plan in plans)  # a model's UDF in the plan holds the whole forest
+
+
 def test_meters_are_dealt_to_more_tasks_than_cores(spark):
     """Training times differ much between meters; with a task per core the slowest one would decide."""
     df = spark.createDataFrame([("m", 1, "train", 0.5, 1.0)], "meter_id string, h long, split string, f double, y double")

@@ -135,22 +135,31 @@ def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
 # Hourly means that follow late rows and corrections
 
 
+def touched_means(versions: DataFrame, touched: DataFrame) -> DataFrame:
+    """Means of the current readings in each of the ``touched`` hours (meter_id, hour).
+
+    Versions, hours and means meet by meter and hour, so the readings are shuffled once.
+    """
+    placed = versions.withColumn("hour", hour_floor("dt")).repartition("meter_id", "hour")
+    current = latest_rows(placed, ["meter_id", "hour", "dt"], ["received_at"], placed.columns)
+    return current.join(touched, on=["meter_id", "hour"], how="left_semi").groupBy("meter_id", "hour").agg(
+        F.count(F.lit(1)).cast("long").alias("n_readings"),
+        *[nan_to_null(F.avg(m)).alias(v) for m, v in zip(VARIABLE_MEASURES, VARIABLES)])
+
+
 def _hourly_batch(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select("meter_id", "dt", "received_at", *[nan_to_null(m).alias(m) for m in VARIABLE_MEASURES])
-        newest = latest_rows(rows, READING_KEY, ["received_at"], rows.columns).withColumn("day", F.to_date("dt"))
-        newest.write.mode("overwrite").partitionBy("day").parquet(_batch_dir(root, "versions", batch_id))
-        touched = newest.select("meter_id", hour_floor("dt").alias("hour")).distinct()
+        folder = _batch_dir(root, "versions", batch_id)
+        rows.withColumn("day", F.to_date("dt")).write.mode("overwrite").partitionBy("day").parquet(folder)
+        new = spark.read.schema(rows.schema).parquet(folder)
+        touched = new.select("meter_id", hour_floor("dt").alias("hour")).distinct()
         # Re-average only the touched hours, over all versions written up to this batch.
         versions = (spark.read.parquet(os.path.join(root, "versions"))
                     .filter(F.col("batch") <= batch_id)
-                    .join(touched.select(F.to_date("hour").alias("day")).distinct(), on="day", how="left_semi"))
-        current = latest_rows(versions, READING_KEY, ["received_at"], rows.columns).withColumn("hour", hour_floor("dt"))
-        current = current.join(touched, on=["meter_id", "hour"], how="left_semi")
-        means = current.groupBy("meter_id", "hour").agg(
-            F.count(F.lit(1)).cast("long").alias("n_readings"),
-            *[nan_to_null(F.avg(m)).alias(v) for m, v in zip(VARIABLE_MEASURES, VARIABLES)])
+                    .join(new.select(F.to_date("dt").alias("day")).distinct(), on="day", how="left_semi"))
+        means = touched_means(versions.select(*rows.columns), touched)
         means.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             _batch_dir(root, "hourly", batch_id))
     return handle
@@ -160,8 +169,8 @@ def hourly_means_stream(spark: SparkSession, source_dir: str, root: str, files_p
                         once: bool = True):
     """Maintain per-meter hourly means from the reading stream under ``root``.
 
-    Each batch stores its newest row versions (partitioned by day) and re-averages only the
-    hours it touched, from the current version of every reading in them.
+    Each batch stores its row versions (partitioned by day) and re-averages only the hours it
+    touched, from the current version of every reading in them.
     """
     stream = read_stream(spark, source_dir, READINGS, files_per_batch)
     writer = stream.writeStream.foreachBatch(_hourly_batch(root))

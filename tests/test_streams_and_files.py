@@ -57,6 +57,15 @@ def test_hourly_means_follow_corrections(spark, tmp_path):
     assert got[T0 + timedelta(hours=1)]["var1"] == 4.0
 
 
+def test_hourly_means_shuffle_the_readings_once(spark):
+    versions = spark.createDataFrame([reading("m", 0, 1, 1.0), reading("m", 0, 5, 3.0), reading("m", 61, 62, 4.0)], READINGS)
+    touched = spark.createDataFrame([("m", T0)], "meter_id string, hour timestamp_ntz")
+    means = feeds.touched_means(versions, touched.hint("merge"))
+    plan = means._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # one for the readings, one for the hours
+    assert [(r["hour"], r["n_readings"], r["var1"]) for r in means.collect()] == [(T0, 1, 3.0)]
+
+
 def test_latest_metrics_stream(spark, tmp_path):
     feed = str(tmp_path / "feed")
     root = str(tmp_path / "out")

@@ -51,7 +51,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root``, on any level: name (path below the root), size_bytes, modified."""
     ship_package(spark)
     root = qualified_path(spark, root)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = 4 * spark.sparkContext.defaultParallelism  # each starts a Python worker, which takes longer than a small listing
     entries = spark.createDataFrame([("", True, None, None)], _ENTRIES)
     for _ in range(SPREAD_LEVELS):
         entries = entries.mapInPandas(_expand(root, recursive=False), _ENTRIES).repartition(tasks, "name")

@@ -165,3 +165,13 @@ def test_meters_are_dealt_to_more_tasks_than_cores(spark):
     df = spark.createDataFrame([("m", 1, "train", 0.5, 1.0)], "meter_id string, h long, split string, f double, y double")
     fits = fc.fit_forecasters(df.withColumn("hour", F.timestamp_seconds("h").cast("timestamp_ntz")), ["f"], "y")
     assert fits.rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_training_scores_are_read_from_stored_predictions(spark, tmp_path):
+    rows = [(i, i % 3, float(i % 3), 1.0 + i % 5, 0.5 * i, 2.0) for i in range(60)]
+    samples = spark.createDataFrame(rows, "sample_id long, label int, blade_length_cm double, blade_width_cm double, "
+                                          "stalk_length_cm double, stalk_width_cm double")
+    samples.write.parquet(f"{tmp_path}/samples.parquet")
+    report = classifier.training_report(spark, str(tmp_path))
+    assert report.inputFiles() and all("/training_predictions/" in name for name in report.inputFiles())
+    assert report.first()["training_score"] > 0.9

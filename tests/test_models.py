@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +63,34 @@ def test_forecaster_gradients_match_finite_differences():
             assert grads[k].reshape(-1)[idx] == pytest.approx((up - down) / (2 * eps), rel=1e-4, abs=1e-8)
 
 
+def test_more_epochs_need_no_more_arrays():
+    """Training makes its arrays once; a step that made its own would need several as large as the weights."""
+    x, y = np.ones((fc.BATCH, 6)), np.ones(fc.BATCH)
+    weights = fc.init_weights(6, np.random.default_rng(2))
+    theta = np.array(fc.flatten(weights))
+    grad, rng = np.zeros_like(theta), np.random.default_rng(3)
+    batch, adam, views, grads = fc._Batch(fc.BATCH), fc._Adam(theta), fc._views(theta, 6), fc._views(grad, 6)
+    tracemalloc.start()
+    try:
+        for _ in range(3):
+            batch.loss_and_grads(x, y, views, rng, grads)
+            adam.update(grad)
+        assert tracemalloc.get_traced_memory()[1] < theta.nbytes / 2
+    finally:
+        tracemalloc.stop()
+
+
+def test_predictions_follow_the_cell_formula():
+    rng = np.random.default_rng(4)
+    weights = [w + rng.normal(scale=0.1, size=w.shape) for w in fc.init_weights(6, rng)]
+    x = h = rng.normal(size=(9, 6))
+    for (w, b), units in zip([weights[:2], weights[2:4]], fc.UNITS):
+        i, g, o = np.split(h @ w + b, [units, 2 * units], axis=1)
+        h = np.tanh(np.tanh(g) / (1 + np.exp(-i))) / (1 + np.exp(-o))
+    assert fc.forward(x, weights) == pytest.approx((h @ weights[4] + weights[5])[:, 0], rel=1e-12, abs=1e-12)
+    assert fc.forward(x[:0], weights).shape == (0,)
+
+
 def test_training_laws():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(120, 6))
